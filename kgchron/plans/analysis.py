@@ -13,11 +13,17 @@ from kgchron.operators import analytics as A
 from kgchron.operators import conflict as C
 from kgchron.operators import history as H
 from kgchron.operators import selection as S
+from kgchron.session import cut_lineage
 from kgchron.sources import tables as T
 
 
 def _ops(spark: SparkSession, folder: str, json_last_only: bool = False) -> DataFrame:
-    return H.history_ops(T.dump_revisions(spark, folder), json_last_only=json_last_only)
+    """The diffed operation log, written once to the checkpoint folder.
+
+    The diff is the costly Python stage and most jobs read its output more
+    than once, so its lineage is cut with a reliable checkpoint.
+    """
+    return cut_lineage(H.history_ops(T.dump_revisions(spark, folder), json_last_only=json_last_only))
 
 
 def _snapshots(spark: SparkSession, folder: str) -> DataFrame:
