@@ -10,10 +10,12 @@ in Arrow batches, so a long history is diffed by many tasks at once.
 
 from __future__ import annotations
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
 from kgchron.functions import jsondoc
 from kgchron.operators.ordering import positions
@@ -48,14 +50,9 @@ def is_json_object(text_col, format_col) -> "F.Column":
             & F.try_parse_json(text_col).isNotNull())
 
 
-def annotated_snapshots(dump: DataFrame) -> DataFrame:
-    """Distinct revisions with position, validity and entity-level facts.
-
-    Columns: the snapshot columns plus ``diffable``, ``prev_valid_rev`` (the
-    latest earlier diffable revision), ``n_revisions``, ``last_format`` and
-    ``last_diffable`` (of the entity's last revision).
-    """
-    base = dump.dropDuplicates(["rev_id"]).select(
+def typed_revisions(dump: DataFrame) -> DataFrame:
+    """Distinct revisions with typed columns and the ``diffable`` flag."""
+    return dump.dropDuplicates(["rev_id"]).select(
         F.col("page_id").cast("long").alias("page_id"),
         F.col("title").alias("entity_id"),
         F.col("rev_id").cast("long").alias("rev_id"),
@@ -66,13 +63,32 @@ def annotated_snapshots(dump: DataFrame) -> DataFrame:
         F.col("content_format").alias("format"),
         F.col("text"),
     ).withColumn("diffable", is_json_object(F.col("text"), F.col("format")))
-    out = positions(base, "entity_id", "rev_id", flag=F.col("diffable"),
+
+
+def annotated_snapshots(dump: DataFrame) -> DataFrame:
+    """Distinct revisions with position, validity and entity-level facts.
+
+    Columns: the snapshot columns plus ``diffable``, ``prev_valid_rev`` (the
+    latest earlier diffable revision), ``n_revisions``, ``last_format`` and
+    ``last_diffable`` (of the entity's last revision).
+    """
+    out = positions(typed_revisions(dump), "entity_id", "rev_id", flag=F.col("diffable"),
                     last_cols=("format", "diffable"))
     return (out.withColumnRenamed("prev_flagged", "prev_valid_rev")
             .withColumnRenamed("n_in_key", "n_revisions")
             .drop("last_order"))
 
 
+@pandas_udf(T.StringType())
+def canonical_json(texts: pd.Series) -> pd.Series:
+    """Canonical JSON of each JSON-object text (null when it is not one)."""
+    out = []
+    for text in texts:
+        doc = jsondoc.parse_object(text)
+        out.append(None if doc is None else jsondoc.canonical(doc))
+    return pd.Series(out, dtype="object")
+
+
 def read_revision_snapshots(dump: DataFrame) -> DataFrame:
     """Typed snapshots: one row per distinct revision with its 1-based ``seq``."""
     return annotated_snapshots(dump).select(*SNAPSHOT_COLUMNS)
@@ -120,17 +136,21 @@ _OPS_ARROW = pa.schema([
 ])
 
 
-def diff_snapshots(snapshots: DataFrame) -> DataFrame:
+def diff_snapshots(snapshots: DataFrame, earlier_texts: DataFrame | None = None) -> DataFrame:
     """One row per JSON Patch operation of every diffable revision.
 
     ``snapshots`` is ``annotated_snapshots`` output (optionally filtered to a
-    set of entities).  Columns: entity_id, rev_id, seq, ts, op_idx, op, path,
-    value (canonical JSON, null for removes) and norm_value (the comparable
-    value of adds and replaces).
+    set of entities).  ``earlier_texts`` (prev_valid_rev, prev_text) supplies
+    documents of revisions outside ``snapshots``, such as the last stored
+    state of an entity when a new slice is appended.  Columns: entity_id,
+    rev_id, seq, ts, op_idx, op, path, value (canonical JSON, null for
+    removes) and norm_value (the comparable value of adds and replaces).
     """
     valid = snapshots.filter(F.col("diffable"))
     current = valid.select("entity_id", "rev_id", "seq", "ts", "prev_valid_rev", "text")
     previous = valid.select(F.col("rev_id").alias("prev_valid_rev"), F.col("text").alias("prev_text"))
+    if earlier_texts is not None:
+        previous = previous.unionByName(earlier_texts.select("prev_valid_rev", "prev_text"))
     pairs = current.join(previous, "prev_valid_rev", "left").select(
         "entity_id", "rev_id", "seq", "ts", "prev_text", "text")
     return pairs.mapInArrow(_diff_batches, OPS_SCHEMA)
