@@ -284,3 +284,10 @@ def term_vectors_input(spark: SparkSession, folder: str) -> DataFrame:
     return (ch.select(F.col("s").alias("term")).unionByName(ch.select(F.col("p").alias("term")))
             .unionByName(ch.select(F.col("o").alias("term"))).distinct())
 
+
+
+def split_changes(spark: SparkSession, folder: str, train: float = 0.7, val: float = 0.15) -> DataFrame:
+    """Triple changes of entities with enough history, labelled with their revision's split."""
+    ops = _replay_ops(spark, folder)
+    labels = SP.temporal_split(ops, train, val).select("rev_id", "split").distinct()
+    return _changes_of(ops).join(labels, "rev_id")
