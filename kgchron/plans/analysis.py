@@ -246,3 +246,94 @@ def ops_of_class(spark: SparkSession, folder: str, class_id: str | None = None,
     ops = A.filter_scope(_ops(spark, folder), scope).join(entities, "entity_id", "left_semi")
     return ops.select("entity_id", "rev_id", "seq", "op_idx", "ts", "op", "path", "value").orderBy(
         "entity_id", "seq", "op_idx")
+
+
+# Reference SQL (DuckDB): over the raw tables, or over the operation log registered as the
+# view ``ops`` (columns of ``history.OPS_SCHEMA``), used by the tests as independent statements
+# of what the jobs return.
+
+ATTACH_CLASSES_SQL = """
+WITH t AS (SELECT DISTINCT title AS entity_id FROM dump_revisions),
+c AS (SELECT entity_id, list_sort(list(DISTINCT class_id)) AS class_ids FROM class_membership GROUP BY entity_id)
+SELECT t.entity_id, coalesce(c.class_ids, []::VARCHAR[]) AS class_ids FROM t LEFT JOIN c USING (entity_id)
+"""
+
+CLASS_COVERAGE_SQL = """
+WITH d AS (SELECT DISTINCT ON (rev_id) * FROM dump_revisions),
+kept AS (SELECT title AS entity_id FROM d GROUP BY title HAVING arg_max(content_format, rev_id) = 'application/json'),
+m AS (SELECT DISTINCT entity_id, class_id FROM class_membership)
+SELECT class_id, count(*) AS num_instances,
+       count(*) FILTER (WHERE entity_id IN (SELECT entity_id FROM kept)) AS indexed_instances
+FROM m GROUP BY class_id
+"""
+
+DATASET_COUNTS_SQL = """
+WITH d AS (SELECT DISTINCT ON (rev_id) * FROM dump_revisions),
+kept AS (SELECT title FROM d GROUP BY title HAVING arg_max(content_format, rev_id) = 'application/json')
+SELECT 'entities' AS name, count(*) AS n FROM kept
+UNION ALL SELECT 'revisions', count(*) FROM d WHERE title IN (SELECT title FROM kept)
+UNION ALL SELECT 'memberships', count(*) FROM (SELECT DISTINCT entity_id, class_id FROM class_membership)
+UNION ALL SELECT 'scored_entities', count(*) FROM entity_pagerank
+UNION ALL SELECT 'typed_entities', count(*) FROM (
+  SELECT DISTINCT regexp_extract(s, '[^/]*$') AS entity_id FROM instance_triples WHERE ends_with(p, '/P31'))
+  WHERE entity_id IN (SELECT entity_id FROM entity_pagerank)
+"""
+
+REVISION_DECILES_SQL = """
+WITH d AS (SELECT DISTINCT ON (rev_id) * FROM dump_revisions),
+kept AS (SELECT title FROM d GROUP BY title HAVING arg_max(content_format, rev_id) = 'application/json'),
+r AS (SELECT title AS entity_id, rev_id, strptime(rev_ts, '%Y-%m-%dT%H:%M:%SZ') AS ts,
+             rank() OVER (PARTITION BY title ORDER BY strptime(rev_ts, '%Y-%m-%dT%H:%M:%SZ')) AS rk,
+             count(*) OVER (PARTITION BY title) AS n
+      FROM d WHERE title IN (SELECT title FROM kept))
+SELECT entity_id, rev_id, ts,
+       CAST(least(9, floor((rk - 1) / greatest(1, round_even(n / 10.0, 0)))) AS INTEGER) AS decile
+FROM r
+"""
+
+CLASS_SIZE_HISTOGRAM_SQL = """
+WITH sizes AS (SELECT class_id, count(DISTINCT entity_id) AS size FROM class_membership GROUP BY class_id),
+b AS (SELECT min(size)::DOUBLE AS lo, max(size)::DOUBLE AS hi FROM sizes),
+binned AS (
+  SELECT CASE WHEN b.hi = b.lo THEN 0
+              ELSE least(9, CAST(floor((size - b.lo) / ((b.hi - b.lo) / 10.0)) AS INTEGER)) END AS bin
+  FROM sizes, b)
+SELECT CAST(g.bin AS INTEGER) AS bin, b.lo + g.bin * (b.hi - b.lo) / 10.0 AS lo,
+       b.lo + (g.bin + 1) * (b.hi - b.lo) / 10.0 AS hi,
+       (SELECT count(*) FROM binned WHERE binned.bin = g.bin) AS n
+FROM range(10) g(bin), b
+"""
+
+CLASS_OP_RATES_SQL = """
+WITH m AS (SELECT DISTINCT entity_id, class_id FROM class_membership),
+sizes AS (SELECT class_id, count(*) AS num_instances FROM m GROUP BY class_id),
+counted AS (
+  SELECT m.class_id, count(*) FILTER (WHERE op = 'add') AS a, count(*) FILTER (WHERE op = 'remove') AS r,
+         count(*) FILTER (WHERE op = 'replace') AS p
+  FROM ops JOIN m USING (entity_id) GROUP BY m.class_id)
+SELECT s.class_id, s.num_instances, coalesce(a, 0) / s.num_instances AS "add",
+       coalesce(r, 0) / s.num_instances AS "remove", coalesce(p, 0) / s.num_instances AS "replace",
+       (coalesce(a, 0) + coalesce(r, 0) + coalesce(p, 0)) / s.num_instances AS total
+FROM sizes s LEFT JOIN counted USING (class_id)
+"""
+
+STATEMENT_SCOPE_SQL = """
+SELECT rev_id, op_idx, entity_id, op, path, regexp_extract(path, 'P[0-9]+') AS prop
+FROM ops
+WHERE starts_with(path, '/claims/P') AND NOT regexp_matches(path, '/hash|[0-9]/id|/references|/qualifiers')
+"""
+
+EDIT_WARS_SQL = """
+WITH s AS (
+  SELECT entity_id, path, op, norm_value, regexp_extract(path, 'P[0-9]+') AS prop FROM ops
+  WHERE starts_with(path, '/claims/P') AND NOT regexp_matches(path, '/hash|[0-9]/id|/references|/qualifiers'))
+SELECT entity_id, path, first(prop) AS prop, count(*) AS n_changes, count(DISTINCT norm_value) AS n_values
+FROM s GROUP BY entity_id, path
+HAVING count(norm_value) FILTER (WHERE op IN ('add', 'replace'))
+     > count(DISTINCT norm_value) FILTER (WHERE op IN ('add', 'replace'))
+"""
+
+OPS_PER_ENTITY_SQL = """
+SELECT entity_id, op, count(*) AS n FROM ops GROUP BY entity_id, op
+UNION ALL SELECT entity_id, 'all', count(*) FROM ops GROUP BY entity_id
+"""

@@ -91,3 +91,80 @@ def sample_triples(spark: SparkSession, folder: str, fraction: float = 0.1, seed
 
 def sample_per_class(spark: SparkSession, folder: str, n: int | None = 350, seed: int = 42) -> DataFrame:
     return S.sample_per_class(T.class_membership(spark, folder), n, seed)
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests as an independent statement
+# of what each job returns.
+
+ENTITY_LIST_SQL = """
+SELECT DISTINCT regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS entity_id
+FROM fetch_list
+WHERE regexp_replace(line, '^\\s+|\\s+$', '', 'g') <> ''
+"""
+
+RESTRICTED_REVISIONS_SQL = """
+SELECT DISTINCT rev_id, title AS entity_id
+FROM dump_revisions
+WHERE title IN (SELECT regexp_replace(line, '^\\s+|\\s+$', '', 'g') FROM fetch_list)
+"""
+
+REVISION_SNAPSHOTS_SQL = """
+WITH d AS (SELECT DISTINCT ON (rev_id) * FROM dump_revisions)
+SELECT page_id, title AS entity_id, rev_id, coalesce(parent_id, 0) AS parent_id,
+       CAST(row_number() OVER (PARTITION BY title ORDER BY rev_id) AS INTEGER) AS seq,
+       strptime(rev_ts, '%Y-%m-%dT%H:%M:%SZ') AS ts,
+       coalesce(username, '') AS username, coalesce(comment, '') AS comment,
+       content_format AS format, text
+FROM d
+"""
+
+JSON_PAGES_SQL = """
+WITH d AS (SELECT DISTINCT ON (rev_id) * FROM dump_revisions),
+last AS (SELECT title, arg_max(content_format, rev_id) AS last_format FROM d GROUP BY title)
+SELECT d.title AS entity_id, d.rev_id,
+       coalesce(d.content_format = 'application/json'
+                AND CASE WHEN json_valid(d.text) THEN json_type(d.text) = 'OBJECT' ELSE false END, false) AS diffable
+FROM d JOIN last USING (title)
+WHERE last.last_format = 'application/json'
+"""
+
+TYPED_ENTITIES_SQL = """
+WITH e AS (
+  SELECT DISTINCT regexp_extract(s, '[^/]*$') AS entity_id, regexp_extract(o, '[^/]*$') AS class_id
+  FROM instance_triples WHERE ends_with(p, '/P31'))
+SELECT e.entity_id, e.class_id, r.pagerank FROM e JOIN entity_pagerank r USING (entity_id)
+"""
+
+CLASSRANK_SQL = """
+WITH e AS (
+  SELECT DISTINCT regexp_extract(s, '[^/]*$') AS entity_id, regexp_extract(o, '[^/]*$') AS class_id
+  FROM instance_triples WHERE ends_with(p, '/P31'))
+SELECT e.class_id, sum(r.pagerank) AS classrank, count(*) AS num_instances
+FROM e JOIN entity_pagerank r USING (entity_id) GROUP BY e.class_id
+"""
+
+TOP_CLASSES_SQL = """
+WITH s AS (SELECT regexp_replace(class_iri, '^wd:', '') AS class_id, cr_score FROM class_scores),
+ranked AS (SELECT *, CAST(row_number() OVER (ORDER BY cr_score DESC, class_id) AS INTEGER) AS rank FROM s),
+top AS (SELECT * FROM ranked WHERE rank <= 100),
+en AS (SELECT term_id AS class_id, min(trim(label)) AS en FROM term_labels WHERE lang = 'en' GROUP BY term_id)
+SELECT top.rank, top.class_id, coalesce(en.en, '[No english label] (' || top.class_id || ')') AS name, top.cr_score
+FROM top LEFT JOIN en USING (class_id)
+WHERE NOT coalesce(contains(lower(en.en), 'wiki'), false)
+"""
+
+MATCH_TRIPLES_SQL = """
+SELECT DISTINCT s, p, o FROM instance_triples WHERE p = 'http://www.wikidata.org/prop/direct/P31'
+"""
+
+SAMPLE_TRIPLES_SQL = """
+SELECT DISTINCT s, p, o FROM instance_triples
+WHERE CAST(('0x' || substr(md5('42|' || s || '|' || p || '|' || o), 1, 8)) AS BIGINT) / 4294967296.0 < 0.1
+"""
+
+SAMPLE_PER_CLASS_SQL = """
+WITH m AS (SELECT DISTINCT entity_id, class_id FROM class_membership),
+h AS (SELECT *, CAST(('0x' || substr(md5('42|' || class_id || '|' || entity_id), 1, 8)) AS BIGINT) AS hv FROM m)
+SELECT class_id, entity_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY class_id ORDER BY hv, entity_id) AS r FROM h) WHERE r <= 350
+"""
