@@ -65,18 +65,30 @@ def typed_revisions(dump: DataFrame) -> DataFrame:
     ).withColumn("diffable", is_json_object(F.col("text"), F.col("format")))
 
 
-def annotated_snapshots(dump: DataFrame) -> DataFrame:
-    """Distinct revisions with position, validity and entity-level facts.
-
-    Columns: the snapshot columns plus ``diffable``, ``prev_valid_rev`` (the
-    latest earlier diffable revision), ``n_revisions``, ``last_format`` and
-    ``last_diffable`` (of the entity's last revision).
+def snapshot_parts(dump: DataFrame):
+    """(narrow, texts): annotated revisions without text, and (rev_id, text).
+
+    ``narrow`` has the snapshot columns except ``text`` plus ``diffable``,
+    ``prev_valid_rev`` (the latest earlier diffable revision),
+    ``n_revisions``, ``last_rev``, ``last_valid_rev``, ``last_format`` and
+    ``last_diffable`` (of the entity's last revision).  The ordering scan
+    runs on these narrow rows only, so documents are never carried through
+    the ordering windows; texts are joined back by ``rev_id`` where needed.
     """
-    out = positions(typed_revisions(dump), "entity_id", "rev_id", flag=F.col("diffable"),
+    typed = typed_revisions(dump)
+    out = positions(typed.drop("text"), "entity_id", "rev_id", flag=F.col("diffable"),
                     last_cols=("format", "diffable"))
-    return (out.withColumnRenamed("prev_flagged", "prev_valid_rev")
-            .withColumnRenamed("n_in_key", "n_revisions")
-            .drop("last_order"))
+    narrow = (out.withColumnRenamed("prev_flagged", "prev_valid_rev")
+              .withColumnRenamed("last_flagged", "last_valid_rev")
+              .withColumnRenamed("n_in_key", "n_revisions")
+              .withColumnRenamed("last_order", "last_rev"))
+    return narrow, typed.select("rev_id", "text")
+
+
+def annotated_snapshots(dump: DataFrame, with_text: bool = True) -> DataFrame:
+    """Annotated revisions (see ``snapshot_parts``), with the text joined back when asked."""
+    narrow, texts = snapshot_parts(dump)
+    return narrow.join(texts, "rev_id") if with_text else narrow
 
 
 @pandas_udf(T.StringType())
@@ -172,39 +184,13 @@ def history_ops(dump: DataFrame, json_last_only: bool = True) -> DataFrame:
     return diff_snapshots(snaps)
 
 
-def _canonical_batches(batches):
-    for batch in batches:
-        cols = batch.to_pydict()
-        texts = []
-        for text in cols["text"]:
-            doc = jsondoc.parse_object(text)
-            texts.append(None if doc is None else jsondoc.canonical(doc))
-        yield pa.RecordBatch.from_pydict(
-            {"entity_id": cols["entity_id"], "page_id": cols["page_id"],
-             "entity_json": texts, "n_revisions": cols["n_revisions"]},
-            schema=_LATEST_ARROW)
-
-
-_LATEST_ARROW = pa.schema([("entity_id", pa.string()), ("page_id", pa.int64()),
-                           ("entity_json", pa.string()), ("n_revisions", pa.int64())])
-
-LATEST_SCHEMA = T.StructType([
-    T.StructField("entity_id", T.StringType()), T.StructField("page_id", T.LongType()),
-    T.StructField("entity_json", T.StringType()), T.StructField("n_revisions", T.LongType()),
-])
-
-
-def latest_entities(snapshots: DataFrame) -> DataFrame:
+def latest_entities(narrow: DataFrame, texts: DataFrame) -> DataFrame:
     """Last valid JSON document (canonical) of each entity whose last revision is JSON.
 
-    The winning text per entity is chosen with a partial ``max_by`` aggregate,
-    so a hot entity is reduced map-side before the shuffle.
+    Only the one winning revision per entity is joined with the texts.
     """
-    kept = json_pages(snapshots)
-    per_entity = kept.groupBy("entity_id").agg(
-        F.max_by("page_id", "rev_id").alias("page_id"),
-        F.max_by(F.when(F.col("diffable"), F.col("text")),
-                 F.when(F.col("diffable"), F.col("rev_id"))).alias("text"),
-        F.count(F.lit(1)).cast("long").alias("n_revisions"),
-    )
-    return per_entity.mapInArrow(_canonical_batches, LATEST_SCHEMA)
+    kept = json_pages(narrow)
+    heads = kept.filter(F.col("rev_id") == F.col("last_rev")).select(
+        "entity_id", "page_id", F.col("n_revisions").cast("long").alias("n_revisions"), "last_valid_rev")
+    winners = heads.join(texts.select(F.col("rev_id").alias("last_valid_rev"), "text"), "last_valid_rev", "left")
+    return winners.select("entity_id", "page_id", canonical_json(F.col("text")).alias("entity_json"), "n_revisions")

@@ -30,7 +30,8 @@ def positions(df: DataFrame, key: str, order: str, flag: Column | None = None,
     * ``n_in_key`` - rows (or summed weight) of the key;
     * ``last_order`` - largest ``order`` of the key;
     * ``prev_flagged`` - when ``flag`` is given, the largest ``order`` of an
-      earlier row of the key where ``flag`` holds (null if none);
+      earlier row of the key where ``flag`` holds (null if none), and
+      ``last_flagged``, the largest such ``order`` of the whole key;
     * ``last_<c>`` for each of ``last_cols`` - its value on the key's last row;
     * ``prev_<c>`` for each of ``lag_cols`` - its value on the previous row.
     """
@@ -69,6 +70,7 @@ def positions(df: DataFrame, key: str, order: str, flag: Column | None = None,
     ]
     if flag is not None:
         cols.append(F.max("_bflag").over(before).alias("_carry"))
+        cols.append(F.max("_bflag").over(whole).alias("last_flagged"))
     for c in last_cols:
         cols.append(F.max_by(F.col(f"_blast_{c}"), F.col("_bmax")).over(whole).alias(f"last_{c}"))
     for c in lag_cols:

@@ -27,7 +27,8 @@ def _ops(spark: SparkSession, folder: str, json_last_only: bool = False) -> Data
 
 
 def _snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    return H.annotated_snapshots(T.dump_revisions(spark, folder))
+    """Annotated revisions without their texts (positions, validity, entity facts)."""
+    return H.annotated_snapshots(T.dump_revisions(spark, folder), with_text=False)
 
 
 def diff_revisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +89,7 @@ def ols_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_entities(spark: SparkSession, folder: str) -> DataFrame:
-    return H.latest_entities(_snapshots(spark, folder))
+    return H.latest_entities(*H.snapshot_parts(T.dump_revisions(spark, folder)))
 
 
 def property_prevalence(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,9 +215,10 @@ def revision_deciles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cumulative_decile_rates(spark: SparkSession, folder: str) -> DataFrame:
-    snaps = H.json_pages(_snapshots(spark, folder))
-    ops = H.diff_snapshots(snaps)
-    return A.cumulative_decile_rates(ops, A.revision_deciles(snaps), T.class_membership(spark, folder))
+    narrow, texts = H.snapshot_parts(T.dump_revisions(spark, folder))
+    kept = H.json_pages(narrow)
+    ops = cut_lineage(H.diff_snapshots(kept.join(texts, "rev_id")))
+    return A.cumulative_decile_rates(ops, A.revision_deciles(kept), T.class_membership(spark, folder))
 
 
 def state_transitions(spark: SparkSession, folder: str) -> DataFrame:

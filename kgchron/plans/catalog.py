@@ -41,12 +41,12 @@ def read_revision_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def json_pages(spark: SparkSession, folder: str) -> DataFrame:
-    snaps = H.annotated_snapshots(T.dump_revisions(spark, folder))
+    snaps = H.annotated_snapshots(T.dump_revisions(spark, folder), with_text=False)
     return H.json_pages(snaps).select("entity_id", "rev_id", "diffable")
 
 
 def latest_entities(spark: SparkSession, folder: str) -> DataFrame:
-    return H.latest_entities(H.annotated_snapshots(T.dump_revisions(spark, folder)))
+    return H.latest_entities(*H.snapshot_parts(T.dump_revisions(spark, folder)))
 
 
 def typed_entities(spark: SparkSession, folder: str) -> DataFrame:

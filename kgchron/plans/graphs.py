@@ -27,7 +27,7 @@ def _replay_ops(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def entity_triples_df(spark: SparkSession, folder: str) -> DataFrame:
-    latest = H.latest_entities(H.annotated_snapshots(T.dump_revisions(spark, folder)))
+    latest = H.latest_entities(*H.snapshot_parts(T.dump_revisions(spark, folder)))
     return G.entity_triples(latest)
 
 

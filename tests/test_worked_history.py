@@ -91,7 +91,7 @@ def test_entity_stats(history):
 
 def test_deciles_and_transitions(history):
     dump, membership, ops = history
-    deciles = A.revision_deciles(H.annotated_snapshots(dump))
+    deciles = A.revision_deciles(H.annotated_snapshots(dump, with_text=False))
     assert sorted(r.decile for r in deciles.collect()) == list(range(10))
     trans = {(r.from_part * 3 + r.from_op, r.to_part * 3 + r.to_op): r.n
              for r in A.state_transitions(ops, membership).collect()}
@@ -137,7 +137,7 @@ def test_materialised_graph_equals_last_state(history):
     dump, _, ops = history
     changes = R.triple_changes(SP.replay_scope(ops))
     final = {(r.p, r.o) for r in G.materialize_graph(changes).collect()}
-    latest = G.entity_triples(H.latest_entities(H.annotated_snapshots(dump)))
+    latest = G.entity_triples(H.latest_entities(*H.snapshot_parts(dump)))
     assert final == {(r.p, r.o) for r in latest.collect()}
 
 
