@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kgchron.operators.graph import dense_ids
 from kgchron.operators.ordering import positions
+from kgchron.operators.ranking import top_k_per_key_salted
 
 
 def popularity_scores(train_links: DataFrame, side: str = "tail") -> DataFrame:
@@ -47,8 +48,9 @@ def predict_links(queries: DataFrame, scores: DataFrame, cands: DataFrame, k: in
     fill = relations.select("p", F.explode(smallest).alias("candidate"), F.lit(0.0).alias("score"))
     pooled = scores.join(relations, "p", "left_semi").select("p", "candidate", "score").unionByName(fill)
     best = pooled.groupBy("p", "candidate").agg(F.max("score").alias("score"))
-    w = Window.partitionBy("p").orderBy(F.col("score").desc(), F.col("candidate").asc())
-    top = best.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+    salt = F.conv(F.substring(F.md5(F.col("candidate")), 1, 8), 16, 10).cast("long")
+    top = top_k_per_key_salted(best, ["p"], [F.col("score").desc(), F.col("candidate").asc()], k, salt,
+                               rank_col="rank").withColumn("rank", F.col("rank").cast("int"))
     return queries.join(top, "p")
 
 

@@ -38,3 +38,20 @@ def top_k_per_group(df: DataFrame, group: list, k: int, order: list,
     """Rows ranked 1..k within each group (``row_number`` over the group)."""
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).filter(F.col(rank_col) <= k)
+
+
+def top_k_per_key_salted(df: DataFrame, key: list, order: list, k: int, salt, buckets: int = 32,
+                         rank_col: str | None = None) -> DataFrame:
+    """The first ``k`` rows per key by ``order``, ranked in two phases.
+
+    Rows are first ranked within (key, salt % buckets) and cut at ``k``, then
+    only the surviving candidates (at most ``k * buckets`` per key) are
+    ranked per key, so a key holding a large share of the rows never sorts
+    all of them in one task.  ``salt`` is a long column spreading the rows.
+    """
+    salted = df.withColumn("_salt", salt % buckets)
+    pre = Window.partitionBy(*key, "_salt").orderBy(*order)
+    cut = salted.withColumn("_r", F.row_number().over(pre)).filter(F.col("_r") <= k).drop("_r", "_salt")
+    final = Window.partitionBy(*key).orderBy(*order)
+    ranked = cut.withColumn("_r", F.row_number().over(final)).filter(F.col("_r") <= k)
+    return ranked.withColumnRenamed("_r", rank_col) if rank_col else ranked.drop("_r")
