@@ -33,7 +33,7 @@ def restrict_entities(snapshots: DataFrame, ids: DataFrame | None) -> DataFrame:
 
 def restricted_revisions(spark: SparkSession, folder: str) -> DataFrame:
     revs = T.dump_revisions(spark, folder).select(F.col("rev_id").cast("long"), F.col("title").alias("entity_id"))
-    return restrict_entities(revs, read_entity_list(spark, folder)).distinct()
+    return restrict_entities(revs, read_entity_list(spark, folder)).select("rev_id", "entity_id").distinct()
 
 
 def read_revision_snapshots(spark: SparkSession, folder: str) -> DataFrame:
