@@ -19,6 +19,7 @@ from pyspark.sql.functions import pandas_udf
 
 from kgchron.functions import jsondoc
 from kgchron.operators.ordering import positions
+from kgchron.session import cut_lineage
 
 JSON_FORMAT = "application/json"
 
@@ -65,24 +66,52 @@ def typed_revisions(dump: DataFrame) -> DataFrame:
     ).withColumn("diffable", is_json_object(F.col("text"), F.col("format")))
 
 
+def narrow_revisions(dump: DataFrame) -> DataFrame:
+    """Distinct revisions with typed columns and ``diffable``, without the text.
+
+    The JSON validity of each text is decided here, once, on the raw rows:
+    copies of a revision are equal in every column, so a plain distinct over
+    the narrow columns (a hash aggregate, no text carried) leaves one row per
+    ``rev_id``.
+    """
+    return dump.select(
+        F.col("page_id").cast("long").alias("page_id"),
+        F.col("title").alias("entity_id"),
+        F.col("rev_id").cast("long").alias("rev_id"),
+        F.coalesce(F.col("parent_id").cast("long"), F.lit(0).cast("long")).alias("parent_id"),
+        parse_ts(F.col("rev_ts")).alias("ts"),
+        F.coalesce(F.col("username"), F.lit("")).alias("username"),
+        F.coalesce(F.col("comment"), F.lit("")).alias("comment"),
+        F.col("content_format").alias("format"),
+        is_json_object(F.col("text"), F.col("content_format")).alias("diffable"),
+    ).distinct()
+
+
+def revision_texts(dump: DataFrame) -> DataFrame:
+    """(rev_id, text), one row per revision."""
+    return dump.select(F.col("rev_id").cast("long").alias("rev_id"), "text").dropDuplicates(["rev_id"])
+
+
 def snapshot_parts(dump: DataFrame):
     """(narrow, texts): annotated revisions without text, and (rev_id, text).
 
     ``narrow`` has the snapshot columns except ``text`` plus ``diffable``,
     ``prev_valid_rev`` (the latest earlier diffable revision),
     ``n_revisions``, ``last_rev``, ``last_valid_rev``, ``last_format`` and
-    ``last_diffable`` (of the entity's last revision).  The ordering scan
-    runs on these narrow rows only, so documents are never carried through
-    the ordering windows; texts are joined back by ``rev_id`` where needed.
+    ``last_diffable`` (of the entity's last revision).  The text is read once
+    for the validity flags; the narrow rows are then cut from that scan with
+    a reliable checkpoint, so the several branches of the ordering scan read
+    a small table instead of re-parsing every document.  Texts are joined
+    back by ``rev_id`` where needed.
     """
-    typed = typed_revisions(dump)
-    out = positions(typed.drop("text"), "entity_id", "rev_id", flag=F.col("diffable"),
+    typed = cut_lineage(narrow_revisions(dump))
+    out = positions(typed, "entity_id", "rev_id", flag=F.col("diffable"),
                     last_cols=("format", "diffable"))
     narrow = (out.withColumnRenamed("prev_flagged", "prev_valid_rev")
               .withColumnRenamed("last_flagged", "last_valid_rev")
               .withColumnRenamed("n_in_key", "n_revisions")
               .withColumnRenamed("last_order", "last_rev"))
-    return narrow, typed.select("rev_id", "text")
+    return narrow, revision_texts(dump)
 
 
 def annotated_snapshots(dump: DataFrame, with_text: bool = True) -> DataFrame:
@@ -163,7 +192,10 @@ def diff_snapshots(snapshots: DataFrame, earlier_texts: DataFrame | None = None)
     previous = valid.select(F.col("rev_id").alias("prev_valid_rev"), F.col("text").alias("prev_text"))
     if earlier_texts is not None:
         previous = previous.unionByName(earlier_texts.select("prev_valid_rev", "prev_text"))
-    pairs = current.join(previous, "prev_valid_rev", "left").select(
+    # A shuffled merge join on the (unique) previous revision id: the pairs
+    # that feed the Python diff are then partitioned by the size of the two
+    # documents they carry, not by the size of the narrow ordering rows.
+    pairs = current.hint("merge").join(previous, "prev_valid_rev", "left").select(
         "entity_id", "rev_id", "seq", "ts", "prev_text", "text")
     return pairs.mapInArrow(_diff_batches, OPS_SCHEMA)
 
