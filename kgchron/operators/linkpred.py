@@ -10,11 +10,11 @@ being materialised, so no (query, candidate) product is built.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kgchron.operators.graph import dense_ids
-from kgchron.operators.ordering import positions
+from kgchron.operators.ordering import positions, running_sums
 from kgchron.operators.ranking import top_k_per_key_salted
 
 
@@ -77,9 +77,10 @@ def tie_counts(truth: DataFrame, scores: DataFrame, cands: DataFrame,
         cands.select(F.col("term").alias("candidate"), F.col("id").alias("_cid")), "candidate")
 
     hist = pos.groupBy("p", "score").agg(F.count(F.lit(1)).alias("_eq"))
-    higher = Window.partitionBy("p").orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.select("p", F.col("score").alias("_so"), "_eq",
-                       F.coalesce(F.sum("_eq").over(higher), F.lit(0)).alias("_gt"))
+    hist = running_sums(hist, [F.col("p"), F.col("score").desc()], "_eq", "_cum")
+    starts = hist.groupBy("p").agg(F.min("_cum").alias("_start"))
+    hist = hist.join(starts, "p").select("p", F.col("score").alias("_so"), "_eq",
+                                         (F.col("_cum") - F.col("_start")).alias("_gt"))
     n_pos = pos.groupBy("p").agg(F.count(F.lit(1)).alias("_npos"))
     in_group = positions(pos.withColumn("_grp", F.concat_ws("|", "p", F.col("score").cast("string"))),
                          "_grp", "_cid").select("p", F.col("candidate").alias("answer"),

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kgchron.session import cut_lineage
+
 DEFAULT_BUCKET_BITS = 16
 
 
@@ -102,3 +104,27 @@ def dense_positions(df: DataFrame, key: str, order: str,
     numbered = positions(distinct, key, order, bucket_bits=bucket_bits).select(
         key, order, F.col("seq").alias("pos"), F.col("n_in_key").cast("long").alias("n"))
     return df.join(numbered, [key, order], "inner")
+
+
+def running_sums(df: DataFrame, order: list, weight: str, out: str) -> DataFrame:
+    """Add ``out``: the summed ``weight`` of all rows sorting before each row.
+
+    ``order`` (columns or sort expressions) must be unique per row.  Rows are
+    range-partitioned by ``order`` from sampled bounds, so a large run of one
+    key is split over many tasks; the partitioning is cut with a reliable
+    checkpoint so partition ids stay stable, and each row gets its
+    partition-local running sum plus the totals of the earlier partitions (a
+    table of one row per partition, broadcast by construction).
+    """
+    spark = df.sparkSession
+    n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranged = cut_lineage(df.repartitionByRange(n_parts, *order)
+                         .withColumn("_pid", F.spark_partition_id()))
+    earlier = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(earlier), F.lit(0)))
+    sizes = ranged.groupBy("_pid").agg(F.sum(weight).alias("_size"))
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    return (local.join(F.broadcast(offsets), "_pid")
+            .withColumn(out, F.col("_local") + F.col("_offset"))
+            .drop("_pid", "_local", "_offset"))

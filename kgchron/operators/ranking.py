@@ -5,21 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kgchron.operators.ordering import running_sums
+
 
 def average_rank_percentile(df: DataFrame, value: str, out: str = "percentile") -> DataFrame:
     """``(rank + (ties - 1) / 2) / n`` of ``value``, rank 1 for the smallest.
 
     Computed on the value-frequency table (one row per distinct value) and
-    joined back, so only distinct values pass through the single ordered
-    window; the join is planned by AQE from the measured size of that table.
+    joined back.  The count of smaller values is a range-partitioned running
+    sum, so no single task orders all distinct values; ``n`` is a scalar
+    subquery over the same table.
     """
     freq = df.groupBy(value).agg(F.count(F.lit(1)).alias("_ties"))
-    ordered = Window.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    freq = freq.select(
-        value,
-        ((F.coalesce(F.sum("_ties").over(ordered), F.lit(0)) + 1
-          + (F.col("_ties") - 1) / 2.0) / F.sum("_ties").over(everything)).alias(out))
+    freq = running_sums(freq, [F.col(value)], "_ties", "_below")
+    total = freq.agg(F.sum("_ties")).scalar()
+    freq = freq.select(value, ((F.col("_below") + 1 + (F.col("_ties") - 1) / 2.0) / total).alias(out))
     return df.join(freq, value, "left")
 
 
