@@ -39,7 +39,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset
-    (a local run) a fresh private folder is created and registered.
+    and the session runs in local mode is a fresh private folder created and
+    registered; a cluster session without the setting is an error, since a
+    folder on one machine does not survive the loss of that machine.
     """
     conf = spark.sparkContext.getConf()
     current = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
@@ -50,6 +52,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     existing = jsc.sc().getCheckpointDir()
     if existing.isDefined():
         return existing.get()
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     path = tempfile.mkdtemp(prefix="kgchron-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
