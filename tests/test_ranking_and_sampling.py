@@ -99,6 +99,23 @@ def test_positions_match_a_plain_window(spark):
         assert r.prev_f == (seq[i - 1][1] if i else None)
 
 
+def test_running_sums_match_a_plain_scan(spark):
+    rng = random.Random(3)
+    rows = []
+    for i in range(500):
+        key = "hot" if rng.random() < 0.6 else f"k{rng.randint(0, 4)}"
+        rows.append((key, float(rng.randint(0, 40)) + i / 1000.0, rng.choice([0, 1, 2, 5, None])))
+    df = spark.createDataFrame(rows, "key string, score double, w long")
+    got = O.running_sums(df, [F.col("key"), F.col("score").desc()], "w", "before").collect()
+    ordered = sorted(rows, key=lambda r: (r[0], -r[1]))
+    expected, total = {}, 0
+    for key, score, w in ordered:
+        expected[(key, score)] = total
+        total += w or 0
+    assert len(got) == len(rows)
+    assert {(r.key, r.score): r.before for r in got} == expected
+
+
 def test_negative_samplers(spark):
     positives = spark.createDataFrame([(h, 0, t) for h in range(5) for t in range(5, 8)], "h long, r long, t long")
     n = spark.createDataFrame([(i,) for i in range(20)], "id long").agg(F.count(F.lit(1))).scalar()
