@@ -286,7 +286,11 @@ def _parts(ops: DataFrame, extra: tuple = ()) -> DataFrame:
     keyed = (base.filter(~whole)
              .withColumn("part", F.regexp_extract("path", r"^/claims/(P[0-9]+)(/|$)", 1))
              .withColumn("keypos", F.lit(None).cast("array<int>")))
-    claims_ops = base.filter(whole).withColumn("_m", F.from_json("value", "map<string,string>"))
+    # The string map keeps nested JSON as written (numbers keep their type);
+    # the variant map gives exact JSON for top-level scalar strings.
+    claims_ops = (base.filter(whole)
+                  .withColumn("_m", F.from_json("value", "map<string,string>"))
+                  .withColumn("_mv", F.from_json("value", "map<string,variant>")))
     parts = (keyed.select("entity_id", "part")
              .unionByName(claims_ops.select("entity_id", F.explode(F.map_keys("_m")).alias("part"))
                           .filter(F.col("part").rlike(_PROPERTY_KEY)))
@@ -296,13 +300,18 @@ def _parts(ops: DataFrame, extra: tuple = ()) -> DataFrame:
     indexed = F.transform(F.map_keys(m), lambda k, i: F.struct(k.alias("k"), i.alias("i")))
     own = F.filter(indexed, lambda x: F.when(F.col("part") == "", ~x["k"].rlike(_PROPERTY_KEY))
                    .otherwise(x["k"] == F.col("part")))
-    frags = F.transform(own, lambda x: F.concat(_json_key(x["k"]), F.lit(":"), m[x["k"]]))
+    def sub_json(k):
+        exact = F.to_json(F.col("_mv")[k])
+        return (F.when(F.substring(exact, 1, 1) == '"', exact)
+                .when(m[k].isNull(), F.lit("null")).otherwise(m[k]))
+
+    frags = F.transform(own, lambda x: F.concat(_json_key(x["k"]), F.lit(":"), sub_json(x["k"])))
     projected = (F.when(F.col("value").isNull() | m.isNull(), F.col("value"))
                  .otherwise(F.concat(F.lit("{"), F.array_join(frags, ","), F.lit("}"))))
     spread = (claims_ops.join(parts, "entity_id")
               .withColumn("keypos", F.when(m.isNotNull(), F.transform(own, lambda x: x["i"])))
               .withColumn("value", projected)
-              .drop("_m"))
+              .drop("_m", "_mv"))
     routed = keyed.unionByName(spread)
     return (routed.repartition("entity_id", "part")
             .sortWithinPartitions("entity_id", "part", "seq", "op_idx"))
