@@ -147,10 +147,10 @@ def _diff_batches(batches):
         for entity_id, rev_id, seq, ts, prev_text, text in zip(
                 cols["entity_id"], cols["rev_id"], cols["seq"], cols["ts"],
                 cols["prev_text"], cols["text"]):
-            current = jsondoc.parse_object(text)
+            current = jsondoc.parse_object(text, exact_numbers=True)
             if current is None:
                 continue
-            previous = jsondoc.parse_object(prev_text) if prev_text is not None else {}
+            previous = jsondoc.parse_object(prev_text, exact_numbers=True) if prev_text is not None else {}
             if previous is None:
                 previous = {}
             for idx, (op, path, value) in enumerate(jsondoc.diff(previous, current)):
