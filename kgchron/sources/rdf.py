@@ -4,8 +4,9 @@ Writing and reading are native string expressions: escaping with
 ``replace``, parsing with ``regexp_extract``.  Literals escape backslash,
 quote, line feed, carriage return and tab; language tags are ``@lang`` and
 datatypes ``^^<iri>``; blank nodes are ``_:label``.  Reading restores the
-exact strings of every literal that does not contain U+FFFF, which the
-reader uses as a placeholder while undoing escapes.
+exact string of every literal: the text is first split at escaped
+backslashes, the other escapes are undone within each piece, and the pieces
+are joined with single backslashes, so no character is read twice.
 """
 
 from __future__ import annotations
@@ -13,21 +14,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_PLACEHOLDER = "￿"
+_ESCAPES = (('"', '\\"'), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t"))
 
 
 def _escape(col: Column) -> Column:
     out = F.replace(col, F.lit("\\"), F.lit("\\\\"))
-    for raw, escaped in (('"', '\\"'), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t")):
+    for raw, escaped in _ESCAPES:
         out = F.replace(out, F.lit(raw), F.lit(escaped))
     return out
 
 
 def _unescape(col: Column) -> Column:
-    out = F.replace(col, F.lit("\\\\"), F.lit(_PLACEHOLDER))
-    for raw, escaped in (('"', '\\"'), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t")):
-        out = F.replace(out, F.lit(escaped), F.lit(raw))
-    return F.replace(out, F.lit(_PLACEHOLDER), F.lit("\\"))
+    def piece(text):
+        for raw, escaped in _ESCAPES:
+            text = F.replace(text, F.lit(escaped), F.lit(raw))
+        return text
+
+    return F.array_join(F.transform(F.split(col, r"\\\\"), piece), "\\")
 
 
 def _node(value: Column, kind: Column) -> Column:

@@ -50,6 +50,7 @@ def test_ntriples_round_trip_is_exact(spark, small):
         # Made-up literals with quotes, escapes, line breaks, tabs and non-ASCII text.
         [("http://x/s", "http://x/p", 'a "quoted"\\ line\nnext\r\tend é ✓', "literal", None, None),
          ("http://x/s", "http://x/p", "texte", "literal", None, "fr"),
+         ("http://x/s", "http://x/p", "back\\n \\\\ \\\"\uffff\\", "literal", None, None),
          ("http://x/s", "http://x/p", "1.5", "literal", "http://www.w3.org/2001/XMLSchema#double", None),
          ("http://x/s", "http://x/p", "bnode1", "bnode", None, None)],
         "s string, p string, o string, o_kind string, o_datatype string, o_lang string")
