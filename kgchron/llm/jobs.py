@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgchron.llm import chat, decontaminate, licenses, neighbours, packing, sharding, toxicity
+from kgchron.llm import chat, decontaminate, licenses, near_duplicates, neighbours, packing, sharding, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +47,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, among all."""
     return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share nine tenths of their three-word shingles, as components."""
+    found = near_duplicates.duplicate_components(table(spark, folder, "documents"), n=3, percent=90)
+    return found.select("doc_id", "n_shingles", "component_id")
