@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgchron.llm import chat, decontaminate, licenses, near_duplicates, neighbours, packing, sharding, toxicity
+from kgchron.llm import chat, decontaminate, licenses, near_duplicates, neighbours, packing, phrases, sharding, substrings, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +53,13 @@ def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that share nine tenths of their three-word shingles, as components."""
     found = near_duplicates.duplicate_components(table(spark, folder, "documents"), n=3, percent=90)
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occur earlier."""
+    return substrings.substring_report(table(spark, folder, "documents"))
+
+
+def repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without windows of 13 words that an earlier document holds."""
+    return phrases.phrase_report(table(spark, folder, "documents"))

@@ -71,7 +71,7 @@ def prefix(grams: np.ndarray, percent: int) -> np.ndarray:
         differ = int((100 - percent) * 2 * CLASS_LIMITS[number] // (100 + percent))
         parts = differ + 2 + differ // 8
         edges = np.searchsorted(grams >> np.uint64(32), -(-(np.arange(parts + 1) << 32) // parts).astype(np.uint64))
-        sums = np.concatenate([[0], np.cumsum(mix(grams ^ np.uint64(0x5DEECE66D)))]).astype(np.uint64)
+        sums = np.append(np.uint64(0), np.cumsum(mix(grams ^ np.uint64(0x5DEECE66D))))
         content = mix(sums[edges[1:]] - sums[edges[:-1]] + np.uint64(number << 32) + np.arange(parts, dtype=np.uint64))
         tokens.append(content[np.lexsort([content, edges[:-1] - edges[1:]])[:differ + 1]])
     return np.concatenate(tokens) if tokens else grams
@@ -150,9 +150,10 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def duplicate_components(documents: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """``doc_id, n_shingles, component_id, text_hash`` of each document.
+    """``doc_id, n_shingles, component_id, text_hash, component`` of each document.
 
-    ``component_id`` is the smallest id that links reach from the document.
+    ``component_id`` is the smallest id that links reach from the document;
+    ``component`` tells components apart even where all ids are null.
     """
     texts = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
                              F.xxhash64(F.col(text_col)).alias("text_hash"))
@@ -203,4 +204,22 @@ def duplicate_components(documents: DataFrame, n: int = 5, percent: int = 80, id
     names = placed.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return placed.join(names, "component", "left").select(
         "doc_id", F.col("size").alias("n_shingles"),
-        F.when(F.col("size") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"), "text_hash")
+        F.when(F.col("size") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"),
+        "text_hash", "component")
+
+
+def drop_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one row of each component, the one with the smallest id.
+
+    Documents without words link with nothing, so all of them stay.
+    """
+    found = duplicate_components(documents, n, percent).withColumn("wordless", F.col("n_shingles") == 0)
+    row = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    chosen = (found.where("not wordless").groupBy("component").agg(F.min(row).alias("row"))
+              .select("row.doc_id", "row.text_hash", F.lit(False).alias("wordless"))
+              .unionAll(found.where("wordless").select("doc_id", "text_hash", "wordless").distinct()))
+    rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"),
+                            F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
+    again = F.row_number().over(Window.partitionBy("id", "hash").orderBy(F.lit(0)))
+    return rows.join(chosen, same).withColumn("nth", again).where("nth = 1 or wordless").select("row.*")
