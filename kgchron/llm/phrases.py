@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kgchron.llm.repeats import Windows, covered_runs, covered_units
+from kgchron.llm.repeats import Windows, covered_runs, covered_units, named_texts
 from kgchron.llm.text import BLANKS
 
 _SPACES = bytes(32 if i in BLANKS else i for i in range(256))
@@ -45,7 +45,7 @@ def phrase_report(documents: DataFrame, length: int = 13, with_text: bool = Fals
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "kept_sha256", "kept"])
 
     schema = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept string"
-    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = named_texts(documents)
     unnamed = texts.where("doc_id is null").withColumn("covers", F.lit(None).cast("array<struct<run:long,from:long,to:long>>"))
     out = covered_runs(texts.where("doc_id is not null"), cut, inner=False).unionAll(unnamed).mapInArrow(digest, schema)
     return out if with_text else out.drop("kept")

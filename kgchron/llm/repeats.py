@@ -235,6 +235,17 @@ def _compare_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                      place[begin].astype(np.int64), place[end].astype(np.int64))
 
 
+def named_texts(documents: DataFrame) -> DataFrame:
+    """``doc_id`` as a long and ``text``, with null texts empty.
+
+    A column that is a long already stays as it is: an alias would keep Spark
+    from using one exchange of the texts for both joins of :func:`covered_runs`.
+    """
+    wide = documents.schema["doc_id"].dataType.simpleString() == "bigint"
+    return documents.select("doc_id" if wide else F.col("doc_id").cast("long").alias("doc_id"),
+                            F.coalesce("text", F.lit("")).alias("text"))
+
+
 def covered_runs(documents: DataFrame, cut: Windows, inner: bool) -> DataFrame:
     """``documents`` with ``covers``: the parts of each document's runs that earlier documents hold.
 

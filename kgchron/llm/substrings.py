@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kgchron.llm.repeats import Windows, covered_runs, covered_units
+from kgchron.llm.repeats import Windows, covered_runs, covered_units, named_texts
 
 
 def _cut(length: int) -> Windows:
@@ -47,7 +47,7 @@ def substring_report(documents: DataFrame, length: int = 100) -> DataFrame:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = named_texts(documents)
     unnamed = texts.where("doc_id is null").withColumn("covers", F.lit(None).cast("array<struct<run:long,from:long,to:long>>"))
     return covered_runs(texts.where("doc_id is not null"), cut, inner=True).unionAll(unnamed).mapInArrow(digest, schema)
 
