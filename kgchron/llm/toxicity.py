@@ -76,17 +76,23 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_classifier(features: list[np.ndarray], toxic: np.ndarray, prior: float, steps: int = 300, rate: float = 0.05,
-                   sparsity: float = 1e-3, least: int = 2) -> Model:
+                   sparsity: float = 3e-4, least: int = 2,
+                   lift: float = 1.0) -> Model:
     """Minimise the non-negative risk by Adam with soft thresholding.
 
-    Features that fewer than ``least`` toxic examples hold get no weight.
+    Only features that at least ``least`` toxic examples hold, and ``lift``
+    times as often as unlabelled ones do, can get a weight.
     """
-    lengths = np.array([len(f) for f in features])
-    rows = np.repeat(np.arange(len(features)), lengths)
-    ids = np.concatenate(features).astype(np.int64)
-    known = np.bincount(ids[toxic[rows]], minlength=1 << FEATURE_BITS) >= least
-    used, columns = np.unique(ids[known[ids]], return_inverse=True)
-    rows = rows[known[ids]]
+    seen = {True: np.zeros(1 << FEATURE_BITS, np.int32), False: np.zeros(1 << FEATURE_BITS, np.int32)}
+    for own, mark in zip(features, toxic, strict=True):
+        seen[bool(mark)][own] += 1
+    share = seen[True] / max(1, toxic.sum()), seen[False] / max(1, (~toxic).sum())
+    telling = (seen[True] >= least) & (share[0] >= lift * share[1])
+    used = np.flatnonzero(telling)
+    column = np.cumsum(telling, dtype=np.int32) - 1
+    features = [column[own[telling[own]]] for own in features]
+    rows = np.repeat(np.arange(len(features), dtype=np.int32), [len(own) for own in features])
+    columns = np.concatenate(features)
     unlabelled = ~toxic
     n_toxic, n_unlabelled = max(1, toxic.sum()), max(1, unlabelled.sum())
     weights = np.zeros(len(used) + 1)
@@ -111,7 +117,7 @@ def fit_classifier(features: list[np.ndarray], toxic: np.ndarray, prior: float,
 
 
 def train(documents: DataFrame, labels: DataFrame, max_models: int = 4, toxic_per_model: int = 2_000,
-          unlabelled_per_model: int = 8_000) -> Model | None:
+          unlabelled_per_model: int = 6_000) -> Model | None:
     """Train on ``documents (doc_id, text)`` and ``labels (doc_id, toxic)``; None without toxic examples.
 
     One classifier is trained for every ``toxic_per_model`` toxic examples, up
