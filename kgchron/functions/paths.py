@@ -9,19 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A path is noise when it touches a hash or a statement/snak id (a digit followed by /id).
-NOISE = r"(/hash|[0-9]/id)"
-
-# Scope patterns; rlike finds a match anywhere, so each is anchored.
-SCOPES = {
-    "group": r"/claims/P[0-9]+$",
-    "statements": r"^(?!.*(/hash|[0-9]/id|/references|/qualifiers))/claims/P",
-    "references": r"^(?!.*(/hash|[0-9]/id))/claims/P[0-9]+/[0-9]+/references",
-    "qualifiers": r"^(?!.*(/hash|[0-9]/id))/claims/P[0-9]+/[0-9]+/qualifiers",
-    "any": r"^(?!.*(/hash|[0-9]/id))/claims",
-    "replay": r"^(?!.*(/hash|[0-9]/id|/references|/qualifiers))/claims(/P|$)",
-}
-
 PROP = r"P[0-9]+"
 
 _S = r"/claims/P[0-9]+/[0-9]+"
@@ -54,10 +41,26 @@ OP_CODES = {"add": 0, "replace": 1, "remove": 2}
 
 
 def scope_condition(path: Column | str, scope: str) -> Column:
-    """Boolean column: does ``path`` lie in ``scope`` (a name above or a regex)."""
+    """Boolean column: does ``path`` lie in ``scope``?
+
+    Scopes: ``group`` (a whole statement group), ``statements``,
+    ``references``, ``qualifiers``, ``any`` (all claims) and ``replay``
+    (statements and the claims as a whole); anything else is a regular
+    expression.  Hashes and the ids of statements and snaks are noise.
+    """
     path = F.col(path) if isinstance(path, str) else path
-    pattern = SCOPES.get(scope, scope)
-    return path.rlike(pattern)
+    if scope == "group":
+        return path.rlike("/claims/P[0-9]+$")
+    if scope not in ("statements", "references", "qualifiers", "any", "replay"):
+        return path.rlike(scope)
+    telling = ~path.contains("/hash") & ~path.rlike("[0-9]/id")
+    if scope == "any":
+        return telling & path.startswith("/claims")
+    if scope in ("references", "qualifiers"):
+        return telling & path.rlike(f"^/claims/P[0-9]+/[0-9]+/{scope}")
+    main = telling & ~path.contains("/references") & ~path.contains("/qualifiers")
+    statements = path.startswith("/claims/P")
+    return main & (statements if scope == "statements" else statements | (path == "/claims"))
 
 
 def prop_of(path: Column | str) -> Column:

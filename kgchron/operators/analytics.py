@@ -78,9 +78,10 @@ def class_op_rates(ops: DataFrame, membership: DataFrame) -> DataFrame:
     summed = per_entity.join(members(membership), "entity_id").groupBy("class_id").agg(
         *[F.sum(o).alias(o) for o in OPS])
     out = sizes.join(summed, "class_id", "left")
-    for o in OPS:
-        out = out.withColumn(o, F.coalesce(F.col(o), F.lit(0)) / F.col("num_instances"))
-    return out.withColumn("total", F.col("add") + F.col("remove") + F.col("replace")).select(
+    counts = [F.coalesce(F.col(o), F.lit(0)) for o in OPS]
+    # Whole counts are added before the division, so that equal totals tie exactly.
+    return out.select("class_id", "num_instances", *((n / F.col("num_instances")).alias(o) for n, o in zip(counts, OPS)),
+                      (sum(counts[1:], counts[0]) / F.col("num_instances")).alias("total")).select(
         "class_id", "num_instances", "add", "remove", "replace", "total")
 
 
@@ -101,7 +102,7 @@ def property_edit_rates(ops: DataFrame, membership: DataFrame, scope: str = "sta
     summed = per_entity.join(members(membership), "entity_id").groupBy("class_id", "prop", "op").agg(
         F.sum("n").alias("n"))
     return summed.join(class_sizes(membership), "class_id").select(
-        "class_id", "prop", "op", (F.col("n") / F.col("num_instances")).alias("rate"))
+        "class_id", "prop", "op", (F.col("n") / F.col("num_instances")).alias("rate"), "n", "num_instances")
 
 
 def property_edit_totals(ops: DataFrame, scope: str = "statements") -> DataFrame:
@@ -110,8 +111,12 @@ def property_edit_totals(ops: DataFrame, scope: str = "statements") -> DataFrame
 
 
 def top_properties(rates: DataFrame, k: int = 25, exclude: tuple = ("P31",)) -> DataFrame:
-    """Top k properties per class by summed rate; excluded ids drop after the cut."""
-    summed = rates.groupBy("class_id", "prop").agg(F.sum("rate").alias("rate"))
+    """Top k properties per class by edits per instance; excluded ids drop after the cut.
+
+    ``rates`` comes from ``property_edit_rates``; its whole counts are added
+    before the division, so that equal rates tie exactly.
+    """
+    summed = rates.groupBy("class_id", "prop").agg((F.sum("n") / F.first("num_instances")).alias("rate"))
     w = Window.partitionBy("class_id").orderBy(F.col("rate").desc(), F.col("prop").asc())
     ranked = summed.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
     if exclude:

@@ -43,12 +43,15 @@ def parse_ts(col):
     return F.to_timestamp(col, "yyyy-MM-dd'T'HH:mm:ssX")
 
 
+@pandas_udf(T.BooleanType())
+def parses_as_object(texts: pd.Series) -> pd.Series:
+    """Whether the diff can read each text: the same parser decides both, at any size."""
+    return pd.Series([jsondoc.parse_object(text) is not None for text in texts], dtype="bool")
+
+
 def is_json_object(text_col, format_col) -> "F.Column":
     """True when the revision is JSON and its text parses as a JSON object."""
-    return ((format_col == F.lit(JSON_FORMAT))
-            & text_col.isNotNull()
-            & text_col.rlike(r"^\s*\{")
-            & F.try_parse_json(text_col).isNotNull())
+    return F.coalesce(parses_as_object(F.when(format_col == F.lit(JSON_FORMAT), text_col)), F.lit(False))
 
 
 def typed_revisions(dump: DataFrame) -> DataFrame:
@@ -153,14 +156,15 @@ def _diff_batches(batches):
             previous = jsondoc.parse_object(prev_text, exact_numbers=True) if prev_text is not None else {}
             if previous is None:
                 previous = {}
-            for idx, (op, path, value) in enumerate(jsondoc.diff(previous, current)):
+            for idx, (op, path, value) in enumerate(
+                    jsondoc.diff(previous, current, same=jsondoc.equality_for(prev_text, text))):
                 out["entity_id"].append(entity_id)
                 out["rev_id"].append(rev_id)
                 out["seq"].append(seq)
                 out["ts"].append(ts)
                 out["op_idx"].append(idx)
                 out["op"].append(op)
-                out["path"].append(path)
+                out["path"].append(jsondoc.printable(path))
                 if op == "remove":
                     out["value"].append(None)
                     out["norm_value"].append(None)

@@ -77,31 +77,19 @@ def _empty_doc():
     return {"claims": {}}
 
 
-def _prop_terms(doc, entity_id, props, everything):
-    claims = doc.get("claims") if isinstance(doc, dict) else None
-    out = {}
-    if not isinstance(claims, dict):
-        return out
-    for prop in claims:
-        if everything or prop in props:
-            out[prop] = terms.property_terms(doc, entity_id, prop)
-    return out
-
-
-def _revision_changes(before, after):
-    """(op_type, prop, term) rows: adds in the new state's order, then removes."""
-    rows = []
-    for prop, new_terms in after.items():
-        old = before.get(prop, [])
-        for term in new_terms:
-            if term not in old:
-                rows.append(("add", prop, term))
-    for prop, old_terms in before.items():
-        new = after.get(prop, [])
-        for term in old_terms:
-            if term not in new:
-                rows.append(("remove", prop, term))
-    return rows
+def _main_objects(doc, entity_id, only):
+    """The objects of each property's main snaks, or of the property ``only`` alone."""
+    claims = _claims(doc)
+    held = claims if isinstance(claims, dict) else ()
+    return {prop: terms.property_terms(doc, entity_id, prop) for prop in held if only in (None, prop)}
+
+
+def _object_changes(before, after):
+    """(op_type, prop, object): objects that are new in ``after``, then those that only ``before`` has."""
+    for op_type, state, other in (("add", after, before), ("remove", before, after)):
+        for prop, objects in state.items():
+            known = set(other.get(prop, ()))
+            yield from ((op_type, prop, item) for item in objects if item not in known)
 
 
 # Part-level rows the fold emits; whole-document values are assembled from them.
@@ -160,7 +148,7 @@ def _make_fold(mode: str):
             """Apply one operation and keep the entry stamps of the part's keys."""
             nonlocal doc
             parsed = None if value is None else json.loads(value)
-            doc, previous = jsondoc.apply_op(doc, op, path, parsed)
+            doc, previous = jsondoc.apply_op(doc, op, path, parsed, _ABSENT)
             claims = _claims(doc)
             if path == "/claims":
                 stamps.clear()
@@ -193,14 +181,14 @@ def _make_fold(mode: str):
                 return
             entity_id, part, rev_id, seq, ts = rev_meta
             everything = any(path == "/claims" for _, path, _, _, _ in rev_ops)
-            props = {part} if part else set()
-            before = _prop_terms(doc, entity_id, props, everything)
+            only = None if everything else part
+            before = _main_objects(doc, entity_id, only)
             before_stamps = dict(stamps)
             for op, path, value, op_idx, keypos in rev_ops:
                 apply(op, path, value, seq, op_idx, keypos)
-            after = _prop_terms(doc, entity_id, props, everything)
+            after = _main_objects(doc, entity_id, only)
             subject = terms.WD + entity_id
-            for n, (op_type, prop, term) in enumerate(_revision_changes(before, after), 1):
+            for n, (op_type, prop, term) in enumerate(_object_changes(before, after), 1):
                 side, st = (0, stamps.get(prop)) if op_type == "add" else (1, before_stamps.get(prop))
                 st = st or (0, 0, 0)
                 emit((entity_id, rev_id, seq, ts, op_type, subject, terms.WDT + prop) + term
@@ -246,12 +234,11 @@ def _make_fold(mode: str):
                     continue
                 previous = apply(op, path, value, seq, op_idx, keypos)
                 if path == "/claims":
-                    shares = [("none", None, None)] if op == "add" else _part_rows(
-                        _ABSENT if previous is None else previous)
+                    shares = [("none", None, None)] if op == "add" else _part_rows(previous)
                     for kind, k, frag in shares:
                         emit((rev_id, op_idx, op, path, None, kind, k, frag))
                 else:
-                    prev_text = None if (op == "add" or previous is None) else jsondoc.canonical(previous)
+                    prev_text = None if (op == "add" or previous is _ABSENT) else jsondoc.canonical(previous)
                     emit((rev_id, op_idx, op, path, prev_text, None, None, None))
             if out[names[0]]:
                 yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)

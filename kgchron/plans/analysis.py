@@ -97,7 +97,8 @@ def property_prevalence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def property_edit_rates(spark: SparkSession, folder: str, scope: str = "statements") -> DataFrame:
-    return A.property_edit_rates(_ops(spark, folder), T.class_membership(spark, folder), scope)
+    rates = A.property_edit_rates(_ops(spark, folder), T.class_membership(spark, folder), scope)
+    return rates.select("class_id", "prop", "op", "rate")
 
 
 def property_edit_totals(spark: SparkSession, folder: str, scope: str = "statements") -> DataFrame:
@@ -105,7 +106,7 @@ def property_edit_totals(spark: SparkSession, folder: str, scope: str = "stateme
 
 
 def top_properties(spark: SparkSession, folder: str, k: int = 25) -> DataFrame:
-    return A.top_properties(property_edit_rates(spark, folder), k)
+    return A.top_properties(A.property_edit_rates(_ops(spark, folder), T.class_membership(spark, folder)), k)
 
 
 def edit_wars(spark: SparkSession, folder: str) -> DataFrame:

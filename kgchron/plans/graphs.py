@@ -69,7 +69,7 @@ def triple_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def materialize_graph(spark: SparkSession, folder: str) -> DataFrame:
-    return G.materialize_graph(_changes(spark, folder)).select("s", "p", "o")
+    return G.materialize_graph(_changes(spark, folder)).select("s", "p", "o").distinct()
 
 
 def _reified(spark: SparkSession, folder: str, uo: str = terms.DEFAULT_UO) -> DataFrame:

@@ -55,7 +55,6 @@ def write_ntriples(triples: DataFrame, path: str, mode: str = "errorifexists") -
 
 
 _LINE = r'(?s)^(<[^>]*>|_:\S+) <([^>]*)> (.*) \.$'
-_LITERAL = r'(?s)^"((?:[^"\\]|\\.)*)"(?:@([^ ]+)|\^\^<([^>]*)>)?$'
 
 
 def parse_ntriples(lines: DataFrame, col: str = "value") -> DataFrame:
@@ -66,14 +65,17 @@ def parse_ntriples(lines: DataFrame, col: str = "value") -> DataFrame:
         F.regexp_extract(line, _LINE, 3).alias("_o")).filter(F.col("p") != "")
     o = F.col("_o")
     is_iri, is_bnode = o.startswith("<"), o.startswith("_:")
-    lang = F.regexp_extract(o, _LITERAL, 2)
-    dtype = F.regexp_extract(o, _LITERAL, 3)
+    # Neither a language nor a datatype holds a quote, so the last one ends the text.
+    end = F.length(o) - F.instr(F.reverse(o), '"') + 1
+    after = F.substring(o, end + 1, F.length(o))
+    lang = F.when(after.startswith("@"), F.substring(after, F.lit(2), F.length(after))).otherwise("")
+    dtype = F.when(after.startswith("^^<"), F.substring(after, F.lit(4), F.length(after) - 4)).otherwise("")
     return parts.select(
         F.when(F.col("_s").startswith("<"), F.expr("substring(_s, 2, length(_s) - 2)")).otherwise(F.col("_s")).alias("s"),
         "p",
         F.when(is_iri, F.expr("substring(_o, 2, length(_o) - 2)"))
         .when(is_bnode, F.expr("substring(_o, 3)"))
-        .otherwise(_unescape(F.regexp_extract(o, _LITERAL, 1))).alias("o"),
+        .otherwise(_unescape(F.substring(o, F.lit(2), end - 2))).alias("o"),
         F.when(is_iri, F.lit("iri")).when(is_bnode, F.lit("bnode")).otherwise(F.lit("literal")).alias("o_kind"),
         F.when(~is_iri & ~is_bnode & (dtype != ""), dtype).alias("o_datatype"),
         F.when(~is_iri & ~is_bnode & (lang != ""), lang).alias("o_lang"))
