@@ -25,6 +25,7 @@ never name it while another row can.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -169,35 +170,44 @@ def duplicate_components(documents: DataFrame, n: int = 5, percent: int = 80, id
         F.min(F.struct("doc_id", "text_hash")).alias("doc"), F.first("size").alias("size"), F.first("group").alias("group"))
     sets = sets.join(shared.withColumnRenamed("node", "group"), "group", "left").select(
         "key", "doc", "size", F.coalesce("component", "group").alias("cluster"))
+    # Large clusters fall into overlapping bands of sizes; sets in no common band are too unequal to link.
+    # (A little wider than the allowed ratio, so that rounding cannot part two sets at its edge.)
+    band = F.floor(F.log("size") / (math.log(100 / percent) + 1e-9)).cast("long")
     clusters = (sets.groupBy("cluster").agg(F.count(F.lit(1)).alias("sets"), F.sum("size").alias("grams"))
-                .where("sets > 1").select("cluster", F.ceil(F.col("grams") / BLOCK_GRAMS).alias("blocks")))
-    unsure = cut_lineage(sets.join(clusters, "cluster").select(
-        "key", "cluster", "blocks", F.pmod("key", "blocks").alias("block"), F.col("doc.doc_id").alias("doc_id"),
-        F.col("doc.text_hash").alias("text_hash")))
+                .where("sets > 1").select("cluster", (F.col("grams") > BLOCK_GRAMS).alias("large")))
+    placed = sets.join(clusters, "cluster").withColumn(
+        "band", F.explode(F.when(F.col("large"), F.array(band, band + 1)).otherwise(F.array(F.lit(0).cast("long")))))
+    bands = (placed.groupBy("cluster", "band").agg(F.count(F.lit(1)).alias("sets"), F.sum("size").alias("grams"))
+             .where("sets > 1").select("cluster", "band", F.ceil(F.col("grams") / BLOCK_GRAMS).alias("blocks")))
+    place = F.struct("band", "blocks", F.pmod("key", "blocks").alias("block"))
+    unsure = cut_lineage(placed.join(bands, ["cluster", "band"]).groupBy("key", "cluster", "doc")
+                         .agg(F.collect_list(place).alias("places"))
+                         .select("key", "cluster", "places", "doc.doc_id", "doc.text_hash"))
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [as_long(g) for g in gram_sets(batch.column("text"), n)]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("key", "cluster", "blocks", "block")), pa.array(found, pa.list_(pa.int64()))],
-                ["key", "cluster", "blocks", "block", "grams"])
+                [*(batch.column(c) for c in ("key", "cluster", "places")), pa.array(found, pa.list_(pa.int64()))],
+                ["key", "cluster", "places", "grams"])
 
     same = F.col("t.doc_id").eqNullSafe(F.col("u.doc_id")) & (F.col("t.text_hash") == F.col("u.text_hash"))
-    members = (texts.alias("t").join(unsure.alias("u"), same)
-               .select("key", "cluster", "blocks", "block", "text")
-               .mapInArrow(expand, "key long, cluster long, blocks long, block long, grams array<long>"))
-    # Every two blocks of a cluster meet in one task.
+    members = (texts.alias("t").join(unsure.alias("u"), same).select("key", "cluster", "places", "text")
+               .mapInArrow(expand, "key long, cluster long, places array<struct<band:long,blocks:long,block:long>>, "
+                                   "grams array<long>"))
+    # Every two blocks of a band meet in one task.
+    members = members.select("key", "cluster", "grams", F.inline("places"))
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
         F.array_except(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.array("block")))
     meeting = members.withColumn("other", F.explode(others)).select(
-        "cluster", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "key", "grams")
+        "cluster", "band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "key", "grams")
 
     def verify(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("key")
         links = link_forest(group["key"].to_numpy(), [g.view(np.uint64) for g in group["grams"]], percent)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    links = meeting.groupBy("cluster", "i", "j").applyInPandas(verify, "a long, b long")
+    links = meeting.groupBy("cluster", "band", "i", "j").applyInPandas(verify, "a long, b long")
     linked = components(links).withColumnRenamed("node", "key")
     placed = sketches.select("doc_id", "size", "key", "text_hash").join(linked, "key", "left").withColumn(
         "component", F.coalesce("component", "key"))
@@ -218,8 +228,10 @@ def drop_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     chosen = (found.where("not wordless").groupBy("component").agg(F.min(row).alias("row"))
               .select("row.doc_id", "row.text_hash", F.lit(False).alias("wordless"))
               .unionAll(found.where("wordless").select("doc_id", "text_hash", "wordless").distinct()))
+    # One key for the join and the numbering, so that the documents are shuffled once.
+    named = (F.col("doc_id").isNull(), F.col("doc_id"))
     rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"),
-                            F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
-    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
-    again = F.row_number().over(Window.partitionBy("id", "hash").orderBy(F.lit(0)))
-    return rows.join(chosen, same).withColumn("nth", again).where("nth = 1 or wordless").select("row.*")
+                            F.xxhash64(*named, F.xxhash64("text")).alias("same"))
+    chosen = chosen.select(F.xxhash64(*named, F.col("text_hash")).alias("same"), "wordless")
+    again = F.row_number().over(Window.partitionBy("same").orderBy(F.lit(0)))
+    return rows.join(chosen, "same").withColumn("nth", again).where("nth = 1 or wordless").select("row.*")
