@@ -12,10 +12,15 @@ Two documents link when the Jaccard similarity of their n-gram sets is at least
 * **Groups.**  Sets with equal prefixes and size form one group, and groups are
   compared instead of documents.  Groups that share a prefix token are chained
   to the smallest of them, first within each partition, then overall.
-* **Members.**  Chained groups are expanded, and their sets verified, in blocks
-  of bounded size.  Within a block a set is compared only with those not yet
-  reached, so a large group of copies costs one comparison each rather than one
-  for every pair.  The links found connect the same documents as all links do.
+* **Signatures.**  A set's signature has one bit or two for each of its n-grams:
+  whether an even or odd number of them falls on the bit.  Signatures never
+  differ in more bits than the sets do in n-grams, so chained groups that merely
+  share a passage are told apart by them, before any whole set is shuffled.
+* **Members.**  What is still together is expanded, and its sets verified.
+* **Blocks.**  Both comparisons run in blocks of bounded size.  Within a block a
+  set is compared only with those not yet reached, so a large group of copies
+  costs one comparison each rather than one for every pair.  The links found
+  connect the same documents as all links do.
 
 Defined results: documents with fewer words than ``n`` have their whole word
 sequence as the only n-gram; documents without words or text link with nothing;
@@ -26,12 +31,12 @@ never name it while another row can.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kgchron.llm.components import components
@@ -41,8 +46,12 @@ from kgchron.session import cut_lineage
 #: Sets are compared within classes of sizes; these are the classes' largest sizes.
 CLASS_LIMITS = np.unique((1.5 ** np.arange(60)).astype(np.int64))
 
-#: N-grams of all sets of a block together.
+#: N-grams of all sets of a block together, and bytes of all its signatures.
 BLOCK_GRAMS = 1_000_000
+BLOCK_BYTES = 500_000
+
+#: Up to so many documents in question are sent to the texts; more are joined by a shuffle.
+SENT_ROWS = 250_000
 
 
 def gram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -78,15 +87,18 @@ def prefix(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(tokens) if tokens else grams
 
 
-def link_forest(keys: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect the same sets as all pairs of at least ``percent`` per cent do."""
-    sizes = np.array([len(s) for s in sets])
-    _, grams = np.unique(np.concatenate(sets), return_inverse=True)
-    marked = np.zeros(grams.max() + 1, np.int32)
-    order = np.argsort(-sizes, kind="stable")
-    starts = np.concatenate([[0], np.cumsum(sizes)])
-    open_, links = np.ones(len(sets), bool), []
-    for root in order:
+def signature(grams: np.ndarray) -> bytes:
+    """The parities of how many n-grams fall on each bit; a power of two of bits, 64 at least."""
+    bits = 1 << max(6, (len(grams) - 1).bit_length())
+    odd = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def _forest(keys: np.ndarray, sizes: np.ndarray, percent: int,
+            near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect the same sets as all pairs do for which ``near(one, others)`` holds."""
+    open_, links = np.ones(len(keys), bool), []
+    for root in np.argsort(-sizes, kind="stable"):
         if not open_[root]:
             continue
         open_[root], waiting = False, [root]
@@ -95,37 +107,70 @@ def link_forest(keys: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
             rest = np.flatnonzero(open_ & (sizes * 100 >= sizes[at] * percent) & (sizes[at] * 100 >= sizes * percent))
             if not len(rest):
                 continue
-            own = grams[starts[at]:starts[at + 1]]
-            marked[own] = 1
-            index = np.repeat(starts[rest] - np.concatenate([[0], np.cumsum(sizes[rest])[:-1]]), sizes[rest])
-            both = np.add.reduceat(marked[grams[index + np.arange(len(index))]],
-                                   np.concatenate([[0], np.cumsum(sizes[rest])[:-1]]))
-            marked[own] = 0
-            near = rest[100 * both >= percent * (sizes[at] + sizes[rest] - both)]
-            open_[near] = False
-            waiting += near.tolist()
-            links += [(int(keys[at]), int(keys[other])) for other in near]
+            found = rest[near(at, rest)]
+            open_[found] = False
+            waiting += found.tolist()
+            links += [(int(keys[at]), int(keys[other])) for other in found]
     return links
 
 
+def link_forest(keys: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that connect the same sets as all pairs of at least ``percent`` per cent do."""
+    sizes = np.array([len(s) for s in sets])
+    _, grams = np.unique(np.concatenate(sets), return_inverse=True)
+    marked = np.zeros(grams.max() + 1, np.int32)
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+
+    def near(at: int, rest: np.ndarray) -> np.ndarray:
+        own = grams[starts[at]:starts[at + 1]]
+        marked[own] = 1
+        begins = np.concatenate([[0], np.cumsum(sizes[rest])[:-1]])
+        index = np.repeat(starts[rest] - begins, sizes[rest])
+        both = np.add.reduceat(marked[grams[index + np.arange(len(index))]], begins)
+        marked[own] = 0
+        return 100 * both >= percent * (sizes[at] + sizes[rest] - both)
+
+    return _forest(keys, sizes, percent, near)
+
+
+def possible_links(keys: np.ndarray, sizes: np.ndarray, signatures: list[bytes], percent: int) -> list[tuple[int, int]]:
+    """Links that connect at least the sets that :func:`link_forest` would, told by their signatures."""
+    width = min(map(len, signatures)) // 8
+    rows = []
+    for packed in signatures:
+        words = np.frombuffer(packed, np.uint64)
+        while len(words) > width:
+            words = words[:len(words) // 2] ^ words[len(words) // 2:]
+        rows.append(words)
+    table = np.array(rows)
+
+    def near(at: int, rest: np.ndarray) -> np.ndarray:
+        differ = np.bitwise_count(table[rest] ^ table[at]).sum(axis=1, dtype=np.int64)
+        return differ * (100 + percent) <= (100 - percent) * (sizes[at] + sizes[rest])
+
+    return _forest(keys, sizes, percent, near)
+
+
 def _sketches(documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """``doc_id, text_hash, size, key, group, tokens`` of each document."""
+    """``doc_id, text_hash, size, key, group, signature, tokens`` of each document."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, groups, tokens = [], [], [], []
+            sizes, keys, groups, signatures, tokens = [], [], [], [], []
             for grams in gram_sets(batch.column("text"), n):
                 first = as_long(prefix(grams, percent))
                 sizes.append(len(grams))
                 keys.append(set_key(grams))
                 groups.append(set_key(np.append(first.view(np.uint64), np.uint64(len(grams)))))
+                signatures.append(signature(grams))
                 tokens.append(first)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_hash"), *(pa.array(x, pa.int64()) for x in (sizes, keys, groups)),
-                 pa.array(tokens, pa.list_(pa.int64()))], ["doc_id", "text_hash", "size", "key", "group", "tokens"])
+                 pa.array(signatures, pa.binary()), pa.array(tokens, pa.list_(pa.int64()))],
+                ["doc_id", "text_hash", "size", "key", "group", "signature", "tokens"])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return documents.mapInArrow(
-        sketch, f"doc_id {id_type}, text_hash long, size long, key long, group long, tokens array<long>")
+        sketch, f"doc_id {id_type}, text_hash long, size long, key long, group long, signature binary, tokens array<long>")
 
 
 def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,6 +194,37 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(pairs[:, 1].copy())], names)
 
 
+def _blocks(sets: DataFrame, percent: int, weight: Column, limit: int, whole: int) -> DataFrame:
+    """``sets`` with ``band, blocks, block``: where each set meets the others of its cluster.
+
+    Clusters heavier than ``whole`` fall into overlapping bands of sizes; sets in
+    no common band are too unequal to link.  Blocks weigh about ``limit``.
+    """
+    # A little wider than the allowed ratio, so that rounding cannot part two sets at its edge.
+    band = F.floor(F.log("size") / (math.log(100 / percent) + 1e-9)).cast("long")
+    clusters = (sets.groupBy("cluster").agg(F.count(F.lit(1)).alias("sets"), F.sum(weight).alias("weight"))
+                .where("sets > 1").select("cluster", (F.col("weight") > whole).alias("large")))
+    placed = sets.join(clusters, "cluster").withColumn(
+        "band", F.explode(F.when(F.col("large"), F.array(band, band + 1)).otherwise(F.array(F.lit(0).cast("long")))))
+    bands = (placed.groupBy("cluster", "band").agg(F.count(F.lit(1)).alias("sets"), F.sum(weight).alias("weight"))
+             .where("sets > 1").select("cluster", "band", F.ceil(F.col("weight") / limit).alias("blocks")))
+    return placed.drop("large").join(bands, ["cluster", "band"]).withColumn("block", F.pmod("key", "blocks"))
+
+
+def _meet(placed: DataFrame, link: Callable[[pd.DataFrame], list[tuple[int, int]]]) -> DataFrame:
+    """The links ``(a, b)`` that ``link`` finds where every two blocks of a band meet in one task."""
+    others = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
+        F.array_except(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.array("block")))
+    meeting = (placed.withColumn("other", F.explode(others))
+               .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other"))
+               .drop("blocks", "block", "other"))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(link(group.drop_duplicates("key")), columns=["a", "b"], dtype="int64")
+
+    return meeting.groupBy("cluster", "band", "i", "j").applyInPandas(compare, "a long, b long")
+
+
 def duplicate_components(documents: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id, text_hash, component`` of each document.
@@ -167,21 +243,18 @@ def duplicate_components(documents: DataFrame, n: int = 5, percent: int = 80, id
 
     # One document stands for all with the same set.
     sets = sketches.where("size > 0").groupBy("key").agg(
-        F.min(F.struct("doc_id", "text_hash")).alias("doc"), F.first("size").alias("size"), F.first("group").alias("group"))
-    sets = sets.join(shared.withColumnRenamed("node", "group"), "group", "left").select(
-        "key", "doc", "size", F.coalesce("component", "group").alias("cluster"))
-    # Large clusters fall into overlapping bands of sizes; sets in no common band are too unequal to link.
-    # (A little wider than the allowed ratio, so that rounding cannot part two sets at its edge.)
-    band = F.floor(F.log("size") / (math.log(100 / percent) + 1e-9)).cast("long")
-    clusters = (sets.groupBy("cluster").agg(F.count(F.lit(1)).alias("sets"), F.sum("size").alias("grams"))
-                .where("sets > 1").select("cluster", (F.col("grams") > BLOCK_GRAMS).alias("large")))
-    placed = sets.join(clusters, "cluster").withColumn(
-        "band", F.explode(F.when(F.col("large"), F.array(band, band + 1)).otherwise(F.array(F.lit(0).cast("long")))))
-    bands = (placed.groupBy("cluster", "band").agg(F.count(F.lit(1)).alias("sets"), F.sum("size").alias("grams"))
-             .where("sets > 1").select("cluster", "band", F.ceil(F.col("grams") / BLOCK_GRAMS).alias("blocks")))
-    place = F.struct("band", "blocks", F.pmod("key", "blocks").alias("block"))
-    unsure = cut_lineage(placed.join(bands, ["cluster", "band"]).groupBy("key", "cluster", "doc")
-                         .agg(F.collect_list(place).alias("places"))
+        F.min(F.struct("doc_id", "text_hash")).alias("doc"), F.first("size").alias("size"), F.first("group").alias("group"),
+        F.first("signature").alias("signature"))
+    sets = cut_lineage(sets.join(shared.withColumnRenamed("node", "group"), "group", "left").select(
+        "key", "doc", "size", "signature", F.coalesce("component", "group").alias("cluster")))
+
+    signed = _blocks(sets.drop("doc"), percent, F.length("signature"), BLOCK_BYTES, whole=0)
+    possible = components(_meet(
+        signed.select("cluster", "band", "blocks", "block", "key", "size", "signature"),
+        lambda g: possible_links(g["key"].to_numpy(), g["size"].to_numpy(), list(g["signature"]), percent)))
+    near = sets.select("key", "doc", "size").join(possible.select(F.col("node").alias("key"), F.col("component").alias("cluster")), "key")
+    unsure = cut_lineage(_blocks(near, percent, F.col("size"), BLOCK_GRAMS, whole=BLOCK_GRAMS).groupBy("key", "cluster", "doc")
+                         .agg(F.collect_list(F.struct("band", "blocks", "block")).alias("places"))
                          .select("key", "cluster", "places", "doc.doc_id", "doc.text_hash"))
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,23 +264,13 @@ def duplicate_components(documents: DataFrame, n: int = 5, percent: int = 80, id
                 [*(batch.column(c) for c in ("key", "cluster", "places")), pa.array(found, pa.list_(pa.int64()))],
                 ["key", "cluster", "places", "grams"])
 
+    sent = F.broadcast(unsure) if unsure.count() <= SENT_ROWS else unsure
     same = F.col("t.doc_id").eqNullSafe(F.col("u.doc_id")) & (F.col("t.text_hash") == F.col("u.text_hash"))
-    members = (texts.alias("t").join(unsure.alias("u"), same).select("key", "cluster", "places", "text")
+    members = (texts.alias("t").join(sent.alias("u"), same).select("key", "cluster", "places", "text")
                .mapInArrow(expand, "key long, cluster long, places array<struct<band:long,blocks:long,block:long>>, "
                                    "grams array<long>"))
-    # Every two blocks of a band meet in one task.
-    members = members.select("key", "cluster", "grams", F.inline("places"))
-    others = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
-        F.array_except(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.array("block")))
-    meeting = members.withColumn("other", F.explode(others)).select(
-        "cluster", "band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "key", "grams")
-
-    def verify(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("key")
-        links = link_forest(group["key"].to_numpy(), [g.view(np.uint64) for g in group["grams"]], percent)
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-
-    links = meeting.groupBy("cluster", "band", "i", "j").applyInPandas(verify, "a long, b long")
+    links = _meet(members.select("key", "cluster", "grams", F.inline("places")),
+                  lambda g: link_forest(g["key"].to_numpy(), [x.view(np.uint64) for x in g["grams"]], percent))
     linked = components(links).withColumnRenamed("node", "key")
     placed = sketches.select("doc_id", "size", "key", "text_hash").join(linked, "key", "left").withColumn(
         "component", F.coalesce("component", "key"))
