@@ -34,9 +34,6 @@ from kgchron.llm.text import BASE, BLANKS, BYTE_CODES, INVERSE, Words, as_long,
 #: Runs collected by a task before it keeps the earliest holders.
 HELD_RUNS = 1 << 20
 
-#: Bytes of texts worked on together; small arrays stay in the processor's cache.
-NEAR_BYTES = 1 << 18
-
 #: Stands for "repeats itself" among the runs of a document.
 INNER = 0
 
@@ -134,7 +131,7 @@ def _scan(cut: Windows, inner: bool) -> Callable:
         held, size = [], 0
         for batch in batches:
             docs = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            for first, last, data, offsets in chunks(batch.column("text"), NEAR_BYTES):
+            for first, last, data, offsets in chunks(batch.column("text")):
                 units, offsets, _ = cut.units(data, offsets)
                 runs = cut.runs(running_sums(units), offsets)
                 own = docs[first:last][runs.text]
@@ -195,7 +192,7 @@ def _expand(cut: Windows) -> Callable:
         for batch in batches:
             batch = batch.filter(batch.column("runs").is_valid())
             docs = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            for start, end, data, offsets in chunks(batch.column("text"), NEAR_BYTES):
+            for start, end, data, offsets in chunks(batch.column("text")):
                 units, offsets, _ = cut.units(data, offsets)
                 sums = running_sums(units)
                 runs = cut.runs(sums, offsets)

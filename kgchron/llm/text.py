@@ -16,8 +16,8 @@ BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 BYTE_CODES = np.random.default_rng(20_240_229).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 
-#: Bytes of texts worked on together; one longer text is worked on alone.
-CHUNK_BYTES = 1 << 21
+#: Bytes of texts worked on together, few enough for the processor's cache; one longer text is worked on alone.
+CHUNK_BYTES = 1 << 18
 
 _powers: dict[int, np.ndarray] = {}
 
@@ -29,7 +29,7 @@ def powers(base: int, n: int) -> np.ndarray:
         steps = np.full(max(n, CHUNK_BYTES + 1), base, np.uint64)
         steps[0] = 1
         have = np.multiply.accumulate(steps)
-        if len(have) <= 8 * CHUNK_BYTES:
+        if len(have) <= 64 * CHUNK_BYTES:
             _powers[base] = have
     return have[:n]
 
