@@ -248,7 +248,8 @@ def duplicate_components(documents: DataFrame, n: int = 5, percent: int = 80, id
     sets = cut_lineage(sets.join(shared.withColumnRenamed("node", "group"), "group", "left").select(
         "key", "doc", "size", "signature", F.coalesce("component", "group").alias("cluster")))
 
-    signed = _blocks(sets.drop("doc"), percent, F.length("signature"), BLOCK_BYTES, whole=0)
+    # Comparing short signatures takes time as well, hence the constant.
+    signed = _blocks(sets.drop("doc"), percent, F.length("signature") + 64, BLOCK_BYTES, whole=0)
     possible = components(_meet(
         signed.select("cluster", "band", "blocks", "block", "key", "size", "signature"),
         lambda g: possible_links(g["key"].to_numpy(), g["size"].to_numpy(), list(g["signature"]), percent)))
