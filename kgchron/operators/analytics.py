@@ -180,13 +180,30 @@ def cumulative_decile_rates(ops: DataFrame, deciles: DataFrame, membership: Data
         (F.col("_cum") / F.col("num_instances")).alias("rate"))
 
 
+def top_properties_by_decile(rates: DataFrame, term_labels: DataFrame, k: int = 26,
+                             exclude: tuple = ("P31",)) -> DataFrame:
+    """Top k properties per class, decile and operation type, with their names.
+
+    ``rates`` comes from ``cumulative_decile_rates``: within a class all rates
+    have one divisor, so equal edit counts tie exactly.  Excluded ids drop
+    after the cut; the others keep their rank.
+    """
+    w = Window.partitionBy("class_id", "decile", "op").orderBy(F.col("rate").desc(), F.col("prop").asc())
+    ranked = rates.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+    if exclude:
+        ranked = ranked.filter(~F.col("prop").isin(list(exclude)))
+    return attach_labels(ranked, term_labels, on="prop").select(
+        "class_id", "decile", "op", "rank", "prop", "label", "rate")
+
+
 def state_transitions(ops: DataFrame, membership: DataFrame, once: bool = False) -> DataFrame:
     """Consecutive life-cycle state pairs per entity, weighted by its class count."""
     states = classify_ops(filter_scope(ops, "any")).filter(F.col("state").isNotNull())
     ordered = states.select(
         "entity_id", "state",
         (F.col("seq").cast("long") * F.lit(1 << 24) + F.col("op_idx")).alias("_order"))
-    with_prev = positions(ordered, "entity_id", "_order", lag_cols=("state",))
+    # 1024 revision positions to a bucket: a long history is ordered by many tasks.
+    with_prev = positions(ordered, "entity_id", "_order", lag_cols=("state",), bucket_bits=34)
     pairs = with_prev.filter(F.col("prev_state").isNotNull()).groupBy(
         "entity_id", F.col("prev_state").alias("from_state"), F.col("state").alias("to_state")).agg(
         F.count(F.lit(1)).alias("_c"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kgchron.operators import analytics as A
 from kgchron.operators import conflict as C
 from kgchron.operators import history as H
+from kgchron.operators import reverts as R
 from kgchron.operators import selection as S
 from kgchron.session import cut_lineage
 from kgchron.sources import tables as T
@@ -222,6 +223,15 @@ def cumulative_decile_rates(spark: SparkSession, folder: str) -> DataFrame:
     return A.cumulative_decile_rates(ops, A.revision_deciles(kept), T.class_membership(spark, folder))
 
 
+def top_properties_by_decile(spark: SparkSession, folder: str, k: int = 26) -> DataFrame:
+    """Most edited properties of each class as its entities' histories went on."""
+    return A.top_properties_by_decile(cumulative_decile_rates(spark, folder), T.term_labels(spark, folder), k)
+
+
+def editor_reverts(spark: SparkSession, folder: str) -> DataFrame:
+    return R.editor_reverts(T.dump_revisions(spark, folder))
+
+
 def state_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return A.state_transitions(_ops(spark, folder), T.class_membership(spark, folder))
 
@@ -245,10 +255,28 @@ def ops_of_class(spark: SparkSession, folder: str, class_id: str | None = None,
                   .limit(1).select("class_id"))
     else:
         chosen = spark.createDataFrame([(class_id,)], "class_id string")
-    entities = pairs.join(F.broadcast(chosen), "class_id").select("entity_id")
-    ops = A.filter_scope(_ops(spark, folder), scope).join(entities, "entity_id", "left_semi")
-    return ops.select("entity_id", "rev_id", "seq", "op_idx", "ts", "op", "path", "value").orderBy(
-        "entity_id", "seq", "op_idx")
+    entities = pairs.join(F.broadcast(chosen), "class_id").select(F.col("entity_id").alias("title"))
+    return _ops_of(spark, folder, entities, scope).select(
+        "entity_id", "rev_id", "seq", "op_idx", "ts", "op", "path", "value").orderBy("entity_id", "seq", "op_idx")
+
+
+def _ops_of(spark: SparkSession, folder: str, titles: DataFrame, scope: str) -> DataFrame:
+    """Scoped operations of the entities in ``titles``; only their revisions are diffed."""
+    revisions = T.dump_revisions(spark, folder).join(titles, "title", "left_semi")
+    return A.filter_scope(H.history_ops(revisions, json_last_only=False), scope)
+
+
+def ops_of_entity(spark: SparkSession, folder: str, entity_id: str | None = None,
+                  scope: str = "replay") -> DataFrame:
+    """Scoped operation log of one entity (default: the one with most revisions)."""
+    if entity_id is None:
+        revisions = T.dump_revisions(spark, folder).select("title", "rev_id").distinct()
+        chosen = (revisions.groupBy("title").agg(F.count(F.lit(1)).alias("n"))
+                  .orderBy(F.col("n").desc(), F.col("title").asc()).limit(1).select("title"))
+    else:
+        chosen = spark.createDataFrame([(entity_id,)], "title string")
+    return _ops_of(spark, folder, F.broadcast(chosen), scope).select(
+        "rev_id", "entity_id", "seq", "op_idx", "ts", "op", "path", "prop", "value").orderBy("seq", "op_idx")
 
 
 # Reference SQL (DuckDB): over the raw tables, or over the operation log registered as the

@@ -14,6 +14,7 @@ from kgchron.operators import linkpred as L
 from kgchron.operators import negatives as N
 from kgchron.operators import replay as R
 from kgchron.operators import splits as SP
+from kgchron.operators import validity as V
 from kgchron.session import cut_lineage
 from kgchron.sources import rdf
 from kgchron.sources import tables as T
@@ -35,6 +36,10 @@ def entity_triples(spark: SparkSession, folder: str) -> DataFrame:
     return entity_triples_df(spark, folder).select(*G.TRIPLE_COLUMNS)
 
 
+def triple_validity(spark: SparkSession, folder: str) -> DataFrame:
+    return V.triple_validity(T.dump_revisions(spark, folder))
+
+
 def link_triples(spark: SparkSession, folder: str) -> DataFrame:
     return G.link_triples(entity_triples_df(spark, folder))
 
