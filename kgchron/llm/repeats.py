@@ -267,11 +267,13 @@ def covered_runs(documents: DataFrame, cut: Windows, inner: bool) -> DataFrame:
 
 def covered_units(cut: Windows, batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray | None, Words | None]]:
     """For each row of :func:`covered_runs`: row, its bytes, which of its units are covered (None: none), its words."""
-    for start, end, data, offsets in chunks(batch.column("text"), 1):
-        covers = batch.column("covers")[start]
-        units, ends, words = cut.units(data, offsets)
+    rows = ((start + i, data[offsets[i]:offsets[i + 1]]) for start, end, data, offsets in chunks(batch.column("text"))
+            for i in range(end - start))
+    for row, data in rows:
+        covers = batch.column("covers")[row]
+        units, ends, words = cut.units(data, np.array([0, len(data)]))
         if not covers.is_valid:
-            yield start, data, None, words
+            yield row, data, None, words
             continue
         entries = covers.values
         run, first, last = (entries.field(c).to_numpy(zero_copy_only=False) for c in range(3))
@@ -294,4 +296,4 @@ def covered_units(cut: Windows, batch: pa.RecordBatch) -> Iterator[tuple[int, np
             again = order[1:][windows[order][1:] == windows[order][:-1]]
             np.add.at(edges, again, 1)
             np.subtract.at(edges, again + cut.length, 1)
-        yield start, data, np.cumsum(edges[:-1]) > 0, words
+        yield row, data, np.cumsum(edges[:-1]) > 0, words

@@ -137,6 +137,18 @@ def test_repeated_phrases_match_brute_force(docs, texts, spark):
     assert [r.n_removed for r in phrases.phrase_report(unnamed).collect()] == [0, 0]
 
 
+def test_neighbouring_empty_and_tiny_texts_keep_a_row_each(spark):
+    passage = " ".join(f"w{i}" for i in range(20))
+    texts = ["", None, "x", "", "", "y", None, None] * 12 + [passage, "", None, passage]
+    docs = documents(spark, texts).coalesce(1)
+    spans = {r.doc_id: r.n_removed for r in substrings.substring_report(docs, 30).collect()}
+    assert [spans[i] for i in range(len(texts))] == removed([(t or "").encode() for t in texts], 30, True)
+    words = {r.doc_id: r.n_removed for r in phrases.phrase_report(docs, 7).collect()}
+    assert [words[i] for i in range(len(texts))] == removed([(t or "").split() for t in texts], 7, False)
+    kept = {r.doc_id: r.text for r in substrings.remove_repeats(docs, 30).collect()}
+    assert [kept[i] for i in range(len(texts))] == [t or "" for t in texts[:-1]] + [""]
+
+
 @pytest.mark.parametrize("windows_per_automaton", [50_000, 3])
 def test_benchmark_passages_are_found_in_place(spark, windows_per_automaton):
     # Made-up test items and documents.
