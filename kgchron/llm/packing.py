@@ -14,7 +14,9 @@ once each; sequence ids are unique, not consecutive.
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -23,20 +25,47 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
-_encodings: dict[str, tiktoken.Encoding] = {}
+#: Longer runs of white space go to the slower encoder: the fast one fails on about a million characters.
+LONG_BLANK = 100_000
 
+_vocabularies: dict[str, Vocabulary] = {}
 
-def encoding(ranks_path: str) -> tiktoken.Encoding:
-    """The byte-level BPE vocabulary of a rank file, loaded once in each Python worker."""
-    if ranks_path not in _encodings:
-        with open(ranks_path, "rb") as lines:
+
+class Vocabulary:
+    """Token ids as the tokenizer file defines them, by a faster encoder wherever it gives the same ids."""
+
+    def __init__(self, folder: str):
+        with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        _encodings[ranks_path] = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return _encodings[ranks_path]
+        self._fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._file = os.path.join(folder, TOKENIZER_FILE)
+        with open(self._file, encoding="utf-8") as file:
+            self._added = [token["content"] for token in json.load(file)["added_tokens"]]
+        self._whole: Tokenizer | None = None
+
+    def ids(self, text: str) -> list[int]:
+        if not (any(token in text for token in self._added) or _has_long_blank(text)):
+            return self._fast.encode_ordinary(text)
+        if self._whole is None:
+            self._whole = Tokenizer.from_file(self._file)
+        return self._whole.encode(text, add_special_tokens=False).ids
+
+
+def _has_long_blank(text: str) -> bool:
+    return len(text) > LONG_BLANK and any(m.end() - m.start() > LONG_BLANK for m in re.finditer(r"\s+", text))
+
+
+def vocabulary(folder: str) -> Vocabulary:
+    """The byte-level BPE vocabulary of a folder, loaded once in each Python worker."""
+    if folder not in _vocabularies:
+        _vocabularies[folder] = Vocabulary(folder)
+    return _vocabularies[folder]
 
 
 def piece_lengths(n: int, max_length: int) -> list[int]:
@@ -57,13 +86,13 @@ def pack(documents: DataFrame, max_length: int = 1024, end_token: int = 0, id_co
         raise ValueError("max_length must be a power of two")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoding(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
+        own = vocabulary(tokenizer_dir or os.environ["TOKENIZER_DIR"])
         for batch in batches:
             for first in range(0, len(batch), 256):
                 part = batch.slice(first, 256)
                 rows, starts, lengths, crcs, totals, pieces = [], [], [], [], [], []
                 for row, text in enumerate(part.column(1)):
-                    ids = np.array([*own.encode_ordinary(text.as_py() or ""), end_token], "<u4")
+                    ids = np.array([*own.ids(text.as_py() or ""), end_token], "<u4")
                     at = 0
                     for length in piece_lengths(len(ids), max_length):
                         piece = ids[at:at + length]

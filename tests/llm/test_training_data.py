@@ -172,6 +172,16 @@ def test_pieces_give_the_tokenizer_s_ids_back(docs, texts):
         assert (pieces["ids_crc32"] == [zlib.crc32(np.array(t, "<u4")) for t in pieces["tokens"]]).all()
 
 
+def test_added_tokens_and_long_blanks_have_the_tokenizer_s_ids(spark):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Made-up texts.
+    texts = ["one<|endoftext|> two", "<|endoftext|><|endoftext|>", "a" + " " * 1_200_000 + "b", "\n" * 1_200_000, "<|endoftext"]
+    packed = packing.pack(documents(spark, texts), 1 << 20).toPandas()
+    for i, pieces in packed.sort_values("start").groupby("doc_id"):
+        assert np.concatenate(list(pieces["tokens"])).tolist() == tokenizer.encode(texts[i], add_special_tokens=False).ids + [0]
+
+
 def test_only_the_longest_snapshots_are_rendered(spark):
     # Made-up chats: 2 prefixes 1, 3 equals 1, 4 differs in its last turn.
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello"), (1, 2, "user", "bye"), (2, 0, "user", "hi"),
