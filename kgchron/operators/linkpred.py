@@ -29,11 +29,9 @@ def popularity_scores(train_links: DataFrame, side: str = "tail") -> DataFrame:
         F.count(F.lit(1)).cast("double").alias("score"))
 
 
-def candidates(graph: DataFrame) -> DataFrame:
-    """IRI subjects and objects of a graph, numbered in code-point order (``id``)."""
-    terms = graph.select(F.col("s").alias("term")).unionByName(
-        graph.filter(F.col("o_kind") == "iri").select(F.col("o").alias("term")))
-    return dense_ids(terms)
+def candidates(links: DataFrame) -> DataFrame:
+    """Subjects and objects of link triples, numbered in code-point order (``id``): the vocabulary's entities."""
+    return dense_ids(links.select(F.col("s").alias("term")).unionByName(links.select(F.col("o").alias("term"))))
 
 
 def predict_links(queries: DataFrame, scores: DataFrame, cands: DataFrame, k: int = 10) -> DataFrame:

@@ -145,7 +145,7 @@ def removal_pools(spark: SparkSession, folder: str, keep: str = "all") -> DataFr
     ops = _replay_ops(spark, folder)
     vocab = G.vocabulary(_train_links_from_replay(ops))
     entities = vocab.filter(F.col("kind") == "entity").select("term")
-    return G.removal_pools(_changes_of(ops), entities, keep)
+    return G.removal_pools(_train_changes(ops), entities, keep)
 
 
 def predicate_counts(spark: SparkSession, folder: str, props: list | None = None) -> DataFrame:
@@ -171,7 +171,7 @@ class LinkSetup:
         self.train = _split_links(st, "train")
         self.validation = _split_links(st, "validation")
         self.test = _split_links(st, "test")
-        self.candidates = L.candidates(st.filter(F.col("split") == "train"))
+        self.candidates = L.candidates(self.train)
         self.tail_scores = L.popularity_scores(self.train, "tail")
         self.head_scores = L.popularity_scores(self.train, "head")
 
@@ -259,9 +259,8 @@ def uniform_negatives(spark: SparkSession, folder: str, k: int = 5, seed: int =
 
 
 def _pools(spark: SparkSession, folder: str, vocab: DataFrame, keep: str) -> DataFrame:
-    ops = _replay_ops(spark, folder)
     entities = vocab.filter(F.col("kind") == "entity").select("term")
-    return N.id_pools(G.removal_pools(_changes_of(ops), entities, keep), vocab)
+    return N.id_pools(G.removal_pools(_train_changes(_replay_ops(spark, folder)), entities, keep), vocab)
 
 
 def history_negatives(spark: SparkSession, folder: str, k: int = 5, seed: int = 42,
@@ -290,9 +289,16 @@ def term_vectors_input(spark: SparkSession, folder: str) -> DataFrame:
             .unionByName(ch.select(F.col("o").alias("term"))).distinct())
 
 
+def _labelled_changes(ops: DataFrame, train: float = 0.7, val: float = 0.15) -> DataFrame:
+    labels = SP.temporal_split(ops, train, val).select("rev_id", "split").distinct()
+    return _changes_of(ops).join(labels, "rev_id")
+
+
+def _train_changes(ops: DataFrame) -> DataFrame:
+    """Triple changes of the train period: all that a model or its negatives may learn from."""
+    return _labelled_changes(ops).filter(F.col("split") == "train")
+
 
 def split_changes(spark: SparkSession, folder: str, train: float = 0.7, val: float = 0.15) -> DataFrame:
     """Triple changes of entities with enough history, labelled with their revision's split."""
-    ops = _replay_ops(spark, folder)
-    labels = SP.temporal_split(ops, train, val).select("rev_id", "split").distinct()
-    return _changes_of(ops).join(labels, "rev_id")
+    return _labelled_changes(_replay_ops(spark, folder), train, val)
