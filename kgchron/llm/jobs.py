@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgchron.llm import chat, decontaminate, licenses, near_duplicates, neighbours, packing, phrases, sharding, substrings, toxicity
+from kgchron.llm import (chat, decontaminate, licenses, near_duplicates, neighbours, packing, personal_data, phrases, ranked_search,
+                         sharding, substrings, toxicity)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +64,13 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without windows of 13 words that an earlier document holds."""
     return phrases.phrase_report(table(spark, folder, "documents"))
+
+
+def documents_like_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.ranked_search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.personal_data_report(table(spark, folder, "documents"))
