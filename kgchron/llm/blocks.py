@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 
 def meet(held: DataFrame, asked: DataFrame, key: str, search, schema: str) -> DataFrame:
@@ -24,6 +25,9 @@ def meet(held: DataFrame, asked: DataFrame, key: str, search, schema: str) -> Da
     the same held table object.
     """
     both = held.withColumn("is_query", F.lit(0)).unionByName(asked.withColumn("is_query", F.lit(1)), allowMissingColumns=True)
+    # Empty lists instead of null ones: Spark's Arrow writer takes time with the square of a run of null lists.
+    both = both.select(*[F.coalesce(field.name, F.array().cast(field.dataType)).alias(field.name)
+                         if isinstance(field.dataType, ArrayType) else field.name for field in both.schema])
     ordered = both.repartition(key).sortWithinPartitions(key, "is_query")
     return ordered.mapInArrow(lambda batches: search(_pairs(batches, key)), schema)
 

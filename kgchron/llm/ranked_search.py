@@ -19,21 +19,19 @@ id; if either table is empty, so is the result.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kgchron.llm.blocks import meet
-from kgchron.operators.graph import dense_ids
+from kgchron.llm.text import MARKS, Words, as_long, chunks, word_table
 from kgchron.session import cut_lineage
 
-#: Terms are runs of ASCII digits, ASCII letters and non-ASCII characters.
-SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
-#: A table of at most so many terms is sent to all tasks, a larger one joined by a shuffle.
+#: A table of at most so many terms is sent to all tasks (8 bytes each), a larger one joined by a shuffle.
 SENT_TERMS = 500_000
 
 #: Ranges of documents that are halved together.
@@ -42,9 +40,36 @@ TOGETHER = 256
 RESULT = "item_id long, rank int, doc_id long, score long"
 
 
-def terms(text: Column) -> Column:
-    """The terms of a text in order, with A to Z lower-cased."""
-    return F.filter(F.split(F.translate(text, UPPER, LOWER), SEPARATORS, -1), lambda word: word != "")
+def term_counts(texts: DataFrame, known: Broadcast | None = None) -> DataFrame:
+    """``id, term, count`` of every term of each row of ``id, text``; term 0 counts all of the row's terms.
+
+    Terms are runs of ASCII digits, ASCII letters and non-ASCII characters, with
+    A to Z lower-cased.  They are given by their hashes.  With ``known``, a
+    sorted array of terms, others are left out.
+    """
+    table = word_table(MARKS, lower=True)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("id").to_numpy()
+            for first, last, data, offsets in chunks(batch.column("text")):
+                words = Words(data, offsets, table)
+                lengths = np.diff(words.first)
+                rows, found = np.repeat(np.arange(first, last), lengths), as_long(words.hashes)
+                if known is not None:
+                    at = np.minimum(np.searchsorted(known.value, found), len(known.value) - 1)
+                    rows, found = (x[known.value[at] == found] for x in (rows, found))
+                order = np.lexsort([found, rows])
+                rows, found = rows[order], found[order]
+                new = np.flatnonzero((np.diff(rows, prepend=-1) != 0) | (np.diff(found, prepend=0) != 0))
+                counts = np.diff(new, append=len(rows))
+                filled = np.flatnonzero(lengths)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.concatenate([ids[rows[new]], ids[first + filled]])),
+                    pa.array(np.concatenate([found[new], np.zeros(len(filled), np.int64)])),
+                    pa.array(np.concatenate([counts, lengths[filled]]))], ["id", "term", "count"])
+    counted = texts.where("id is not null").mapInArrow(count, "id long, term long, count long")
+    return counted.groupBy("id", "term").agg(F.sum("count").alias("count"))
 
 
 class Grid:
@@ -133,7 +158,7 @@ def _searcher(documents: int, words: int, k: int):
         # Term 0 carries the length of the document.
         lengths = np.zeros(len(ids), np.int64)
         lengths[columns[term == 0]] = count[term == 0]
-        real = term > 0
+        real = term != 0
         term, count, weight, columns = term[real], count[real], weight[real], columns[real]
         if not len(term):
             return None
@@ -174,32 +199,28 @@ def ranked_search(documents: DataFrame, items: DataFrame, k: int = 20, block_doc
     less, and long documents need more of it.  All sums are whole numbers.
     """
     spark = documents.sparkSession
-    asked = cut_lineage(items.select(F.col(item_col).cast("long").alias("item_id"), F.explode(terms(F.col(item_text_col))).alias("word"))
-                        .where("item_id is not null").groupBy("item_id", "word").agg(F.count(F.lit(1)).alias("count")))
-    vocabulary = cut_lineage(dense_ids(asked, "word").select("word", (F.col("id") + 1).alias("term")))
+    asked = cut_lineage(term_counts(items.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text")))
+                        .where("term != 0").withColumnRenamed("id", "item_id"))
+    vocabulary = asked.select("term").distinct()
     size = vocabulary.count()
-
-    def sized(table: DataFrame) -> DataFrame:
-        return F.broadcast(table) if size <= SENT_TERMS else table
-
-    # The empty word stands for the document itself and carries its length.
-    known = vocabulary.unionByName(spark.range(1).select(F.lit("").alias("word"), F.col("id").alias("term")))
-    words = documents.select(F.col(id_col).cast("long").alias("doc_id"), terms(F.col(text_col)).alias("words")).where(
-        "doc_id is not null and size(words) > 0")
-    counted = words.select("doc_id", F.size("words").alias("n"), F.explode(F.concat(F.array(F.lit("")), "words")).alias("word"))
-    counted = counted.join(sized(known), "word").groupBy("doc_id", "term").agg(
-        F.sum(F.when(F.col("term") == 0, F.col("n")).otherwise(1)).alias("count"))
-    counted = cut_lineage(counted)
+    if not size:
+        return spark.createDataFrame([], RESULT)
+    few = size <= SENT_TERMS
+    known = spark.sparkContext.broadcast(np.sort(vocabulary.toPandas()["term"].to_numpy())) if few else None
+    counted = term_counts(documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), known)
+    if not few:
+        counted = counted.join(vocabulary.unionByName(spark.createDataFrame([(0,)], "term long")), "term", "left_semi")
+    counted = cut_lineage(counted.withColumnRenamed("id", "doc_id"))
     total = counted.where("term = 0").agg(F.count(F.lit(1)), F.sum("count")).first()
-    if not total[0] or not size:
+    if not total[0]:
         return spark.createDataFrame([], RESULT)
     weight = F.floor(1000 * F.log((2.0 * total[0] + 2) / (2 * F.col("n") + 1))).alias("weight")
     weights = counted.groupBy("term").agg(F.count(F.lit(1)).alias("n")).select("term", weight)
 
     blocks = -(-total[0] // block_documents)
-    grid = counted.join(sized(weights), "term").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
-    queries = asked.join(sized(vocabulary), "word").groupBy("item_id").agg(
-        F.collect_list("term").alias("terms"), F.collect_list("count").alias("counts"))
+    grid = counted.join(F.broadcast(weights) if few else weights, "term")
+    grid = grid.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
+    queries = asked.groupBy("item_id").agg(F.collect_list("term").alias("terms"), F.collect_list("count").alias("counts"))
     queries = queries.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
     found = meet(grid, queries, "block", _searcher(total[0], total[1], k), "item_id long, doc_id long, score long")
     order = Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id")
