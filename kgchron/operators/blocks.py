@@ -54,4 +54,5 @@ def _pairs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Tab
 def matrix(column: pa.ChunkedArray, dtype=float) -> np.ndarray:
     """Lists of one length as the rows of a matrix."""
     values = column.combine_chunks()
-    return values.flatten().to_numpy(zero_copy_only=False).astype(dtype, copy=False).reshape(len(values), -1)
+    flat = values.flatten().to_numpy(zero_copy_only=False).astype(dtype, copy=False)
+    return flat.reshape(len(values), len(flat) // max(1, len(values)))

@@ -10,7 +10,7 @@ being materialised, so no (query, candidate) product is built.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kgchron.operators.graph import dense_ids
@@ -126,47 +126,50 @@ def ranks(truth: DataFrame, scores: DataFrame, cands: DataFrame, known: DataFram
         "anchor", "p", "answer", (F.col("lt_id") + 1).cast("long").alias("rank"))
 
 
+def triple_score(h: str, r: str, d: str, t: str, bh: str, bt: str, model: str) -> Column:
+    """A model's score over columns of vectors (h, r, t), diagonals (d) and biases (bh, bt).
+
+    transe: -||h + r - t||; rotate: -||h * exp(i r) - t|| with h, t complex
+    (first half real, second imaginary) and r phases; mure:
+    -||R h - (t + r)||^2 + b_h + b_t.
+    """
+    def each(a, b, f):
+        return F.zip_with(a, b, f)
+
+    def squares(vector):
+        return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x)
+
+    if model == "transe":
+        return -F.sqrt(squares(each(each(h, r, lambda a, b: a + b), t, lambda a, b: a - b)))
+    if model == "mure":
+        gap = each(each(d, h, lambda a, b: a * b), each(t, r, lambda a, b: a + b), lambda a, b: a - b)
+        return -squares(gap) + F.col(bh) + F.col(bt)
+    if model != "rotate":
+        raise ValueError(f"unknown model {model!r}")
+    half = (F.size(h) / 2).cast("int")
+    (real, imaginary), (t_real, t_imaginary) = [(F.slice(v, 1, half), F.slice(v, half + 1, half)) for v in (h, t)]
+    cos, sin = (F.transform(F.slice(r, 1, half), f) for f in (F.cos, F.sin))
+
+    def turned(a, b, f):
+        return each(each(real, a, lambda x, y: x * y), each(imaginary, b, lambda x, y: x * y), f)
+    return -F.sqrt(squares(each(turned(cos, sin, lambda x, y: x - y), t_real, lambda x, y: x - y))
+                   + squares(each(turned(sin, cos, lambda x, y: x + y), t_imaginary, lambda x, y: x - y)))
+
+
 def score_triples(encoded: DataFrame, entity_params: DataFrame, relation_params: DataFrame,
                   model: str) -> DataFrame:
     """Score (h, r, t) with fixed parameters, natively with higher-order array functions.
 
     ``entity_params``: (id, vec array<double>, bias double); ``relation_params``:
-    (id, vec array<double>, diag array<double>).  transe: -||h + r - t||;
-    rotate: -||h * exp(i r) - t|| with h, t complex (first half real, second
-    imaginary) and r phases; mure: -||R h - (t + r)||^2 + b_h + b_t.
+    (id, vec array<double>, diag array<double>).
     """
     e = entity_params
     joined = (encoded.join(e.select(F.col("id").alias("h"), F.col("vec").alias("_h"), F.col("bias").alias("_bh")), "h")
               .join(relation_params.select(F.col("id").alias("r"), F.col("vec").alias("_r"),
                                            F.col("diag").alias("_d")), "r")
               .join(e.select(F.col("id").alias("t"), F.col("vec").alias("_t"), F.col("bias").alias("_bt")), "t"))
-
-    def sumsq(arr):
-        return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x * x)
-
-    if model == "transe":
-        diff = F.zip_with(F.zip_with("_h", "_r", lambda a, b: a + b), "_t", lambda a, b: a - b)
-        score = -F.sqrt(sumsq(diff))
-    elif model == "rotate":
-        half = (F.size("_h") / 2).cast("int")
-        hre, him = F.slice("_h", 1, half), F.slice("_h", half + 1, half)
-        tre, tim = F.slice("_t", 1, half), F.slice("_t", half + 1, half)
-        phase = F.slice("_r", 1, half)
-        cos, sin = F.transform(phase, F.cos), F.transform(phase, F.sin)
-        real = F.zip_with(F.zip_with(hre, cos, lambda a, b: a * b), F.zip_with(him, sin, lambda a, b: a * b),
-                          lambda a, b: a - b)
-        imag = F.zip_with(F.zip_with(hre, sin, lambda a, b: a * b), F.zip_with(him, cos, lambda a, b: a * b),
-                          lambda a, b: a + b)
-        dre = F.zip_with(real, tre, lambda a, b: a - b)
-        dim = F.zip_with(imag, tim, lambda a, b: a - b)
-        score = -F.sqrt(sumsq(dre) + sumsq(dim))
-    elif model == "mure":
-        rh = F.zip_with("_d", "_h", lambda a, b: a * b)
-        diff = F.zip_with(rh, F.zip_with("_t", "_r", lambda a, b: a + b), lambda a, b: a - b)
-        score = -sumsq(diff) + F.col("_bh") + F.col("_bt")
-    else:
-        raise ValueError(f"unknown model {model!r}")
-    return joined.select(F.lit(model).alias("model"), "h", "r", "t", score.alias("score"))
+    return joined.select(F.lit(model).alias("model"), "h", "r", "t",
+                         triple_score("_h", "_r", "_d", "_t", "_bh", "_bt", model).alias("score"))
 
 
 def labelled_examples(changes: DataFrame, vectors: DataFrame) -> DataFrame:
