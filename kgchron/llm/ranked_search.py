@@ -27,8 +27,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kgchron.llm.blocks import meet
 from kgchron.llm.text import MARKS, Words, as_long, chunks, word_table
+from kgchron.operators.blocks import meet
 from kgchron.session import cut_lineage
 
 #: A table of at most so many terms is sent to all tasks (8 bytes each), a larger one joined by a shuffle.
