@@ -58,7 +58,7 @@ def tie_counts(truth: DataFrame, scores: DataFrame, cands: DataFrame,
 
     Returns truth rows whose answer is a candidate with ``gt`` (strictly
     better), ``ge`` (better or equal, truth excluded) and ``lt_id`` (better
-    under the id tie-break).  ``known`` rows (anchor, p, candidate) are
+    under the id tie-break), and ``n``, the query's candidates.  ``known`` rows (anchor, p, candidate) are
     skipped as competitors (filtered setting).
 
     No truth row is paired with the candidates of its relation: positive
@@ -100,22 +100,38 @@ def tie_counts(truth: DataFrame, scores: DataFrame, cands: DataFrame,
                        (F.lit(n_cands) - 1).alias("ge"),
                        (F.col("_npos") + F.col("_aid") - F.col("_plt")).alias("lt_id"))
     out = positive.unionByName(zero)
+    out = out.withColumn("n", F.lit(n_cands).cast("long"))
     if known is not None:
-        k = known.select("anchor", "p", "candidate").distinct().join(
-            out.select("anchor", "p", "answer", "_so"), ["anchor", "p"]).filter(F.col("candidate") != F.col("answer"))
-        k = k.join(cands.select(F.col("term").alias("candidate")), "candidate", "left_semi")
-        k = k.join(scores.select("p", "candidate", "score"), ["p", "candidate"], "left").withColumn(
-            "score", F.coalesce(F.col("score"), F.lit(0.0)))
-        skipped = k.groupBy("anchor", "p", "answer").agg(
-            F.count_if(F.col("score") > F.col("_so")).alias("_kgt"),
-            F.count_if(F.col("score") >= F.col("_so")).alias("_kge"),
-            F.count_if((F.col("score") > F.col("_so")) | (
-                (F.col("score") == F.col("_so")) & (F.col("candidate") < F.col("answer")))).alias("_klt"))
-        out = out.join(skipped, ["anchor", "p", "answer"], "left").fillna(0, ["_kgt", "_kge", "_klt"])
-        out = (out.withColumn("gt", F.col("gt") - F.col("_kgt")).withColumn("ge", F.col("ge") - F.col("_kge"))
-               .withColumn("lt_id", F.col("lt_id") - F.col("_klt")))
-    return out.select("anchor", "p", "answer", F.col("gt").cast("long"), F.col("ge").cast("long"),
-                      F.col("lt_id").cast("long"))
+        out = _without_known(out, scores, cands, known)
+    return out.select("anchor", "p", "answer", *[F.col(c).cast("long") for c in ("gt", "ge", "lt_id", "n")])
+
+
+def _without_known(counts: DataFrame, scores: DataFrame, cands: DataFrame, known: DataFrame) -> DataFrame:
+    """Take known answers of the same query out of the counts, without pairing them with the truth rows.
+
+    Known answers and truth rows stand in one order per query: by score, then
+    by id.  A running count of the known ones up to a truth row's places tells
+    how many are better, at least as good, or better under the tie-break.
+    """
+    known = known.select("anchor", "p", "candidate").distinct().join(counts.select("anchor", "p").distinct(), ["anchor", "p"], "left_semi")
+    known = known.join(cands.select(F.col("term").alias("candidate")), "candidate", "left_semi").join(
+        scores.select("p", "candidate", "score"), ["p", "candidate"], "left").fillna(0.0, ["score"])
+    order = ["anchor", "p", F.desc("score"), "place", "candidate", "known"]
+    # Places among equal scores: before all (0), by id (1), after all (2).
+    marks = counts.select("anchor", "p", F.col("answer").alias("candidate"), F.col("_so").alias("score"), F.lit(0).alias("known"),
+                          F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))).alias("place"))
+    marks = marks.unionByName(known.withColumn("known", F.lit(1)).withColumn("place", F.lit(1)))
+    counted = running_sums(marks, order, "known", "before")
+    queries = counted.groupBy("anchor", "p").agg(F.min("before").alias("_start"), F.sum("known").alias("_known"))
+    per_truth = counted.groupBy("anchor", "p", F.col("candidate").alias("answer")).agg(
+        *[F.max(F.when((F.col("known") == 0) & (F.col("place") == i), F.col("before"))).alias(f"_{name}")
+          for i, name in enumerate(("gt", "lt_id", "ge"))], F.max("known").alias("_own"))
+    out = counts.join(per_truth, ["anchor", "p", "answer"]).join(queries, ["anchor", "p"])
+    # The truth row itself may be known; it is no competitor but stays a candidate.
+    return (out.withColumn("gt", F.col("gt") - F.col("_gt") + F.col("_start"))
+            .withColumn("lt_id", F.col("lt_id") - F.col("_lt_id") + F.col("_start"))
+            .withColumn("ge", F.col("ge") - F.col("_ge") + F.col("_start") + F.col("_own"))
+            .withColumn("n", F.col("n") - F.col("_known") + F.col("_own")))
 
 
 def ranks(truth: DataFrame, scores: DataFrame, cands: DataFrame, known: DataFrame | None = None) -> DataFrame:

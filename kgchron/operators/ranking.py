@@ -33,13 +33,6 @@ def top_k(df: DataFrame, k: int, order: list, rank_col: str = "rank") -> DataFra
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def top_k_per_group(df: DataFrame, group: list, k: int, order: list,
-                    rank_col: str = "rank") -> DataFrame:
-    """Rows ranked 1..k within each group (``row_number`` over the group)."""
-    w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w).cast("int")).filter(F.col(rank_col) <= k)
-
-
 def top_k_per_key_salted(df: DataFrame, key: list, order: list, k: int, salt, buckets: int = 32,
                          rank_col: str | None = None) -> DataFrame:
     """The first ``k`` rows per key by ``order``, ranked in two phases.

@@ -246,6 +246,22 @@ def validation_report(spark: SparkSession, folder: str) -> DataFrame:
         "hits_1", "hits_3", "hits_5", "hits_10")
 
 
+def chance_adjusted_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """How much better than a random order the popularity scores rank heads and tails of test links."""
+    ls = LinkSetup(spark, folder)
+    terms = ls.candidates.select("term")
+    seen = ls.test.join(ls.train.select("p").distinct(), "p", "left_semi")
+    for end in ("s", "o"):
+        seen = seen.join(terms.withColumnRenamed("term", end), end, "left_semi")
+    seen = cut_lineage(seen)
+    known = ls.train.unionByName(ls.validation).distinct()
+    sides = [L.tie_counts(truth, scores, ls.candidates, known_side).select(
+        "p", F.lit(side).alias("side"), (F.col("gt") + 1 + (F.col("ge") - F.col("gt")) / 2).alias("rank"), "n")
+        for side, truth, scores, known_side in (("tail", ls.tail_truth(seen), ls.tail_scores, ls.tail_known(known)),
+                                                ("head", ls.head_truth(seen), ls.head_scores, ls.head_known(known)))]
+    return E.chance_adjusted_metrics(sides[0].unionByName(sides[1]))
+
+
 def _encoded_train(spark: SparkSession, folder: str):
     st = _static(spark, folder)
     train = _split_links(st, "train")
