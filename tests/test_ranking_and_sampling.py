@@ -174,3 +174,18 @@ def test_random_walks_follow_edges_and_count(spark):
     assert len(by_root["r"]) == 2 and len(by_root["hub"]) == 10
     again = W.random_walks(triples, roots, max_depth=4, max_walks=10, seed=1).collect()
     assert sorted(map(tuple, (w.tokens for w in again))) == sorted(map(tuple, (w.tokens for w in walks)))
+
+
+def test_inverse_negatives_reach_every_free_entity_and_no_other(spark):
+    """Made-up pools over ten entities: with and without the original, of all others, and none."""
+    positives = spark.createDataFrame([(h, 0, t) for h in range(4) for t in range(10)], "h long, r long, t long")
+    pool = {0: {2, 3, 9}, 1: set(range(10)), 2: {0}}
+    rows = [("tail", h, 0, c) for h, ids in pool.items() for c in ids]
+    pools = spark.createDataFrame(rows, "side string, anchor_id long, r_id long, cand_id long")
+    drawn = {}
+    for r in N.inverse_negatives(positives, pools, F.lit(10), k=300).collect():
+        if r.side == "tail":
+            drawn.setdefault((r.h, r.t), set()).add(r.neg_t)
+    assert {h for h, _ in drawn} == {0, 2, 3}
+    for (h, t), found in drawn.items():
+        assert found == set(range(10)) - pool.get(h, set()) - {t}
