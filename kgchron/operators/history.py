@@ -10,6 +10,8 @@ in Arrow batches, so a long history is diffed by many tasks at once.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -144,6 +146,8 @@ def json_pages(snapshots: DataFrame) -> DataFrame:
 
 
 def _diff_batches(batches):
+    # The parser takes documents nested some thousand levels deep; the diff walks them by recursion.
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 50_000))
     for batch in batches:
         cols = batch.to_pydict()
         out = {name: [] for name in OPS_SCHEMA.fieldNames()}

@@ -74,3 +74,9 @@ def test_equal_rates_tie_by_property(spark):
         [("C", "P2", "add", 0.1, 1, 10), ("C", "P2", "remove", 0.2, 2, 10), ("C", "P1", "add", 0.3, 3, 10)],
         "class_id string, prop string, op string, rate double, n long, num_instances long")
     assert [r.prop for r in analytics.top_properties(rates).orderBy("rank").collect()] == ["P1", "P2"]
+
+
+def test_deeply_nested_documents_are_diffed(spark):
+    texts = ['{"a":' * 3_000 + value + "}" * 3_000 for value in "12"]
+    first, second = operations(spark, *texts)
+    assert first[:3] == (1, "add", "/a") and second == (2, "replace", "/a" * 3_000, "2")
