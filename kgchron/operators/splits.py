@@ -68,13 +68,12 @@ def _with_split(df: DataFrame, split: str) -> DataFrame:
     return df.withColumn("split", F.lit(split))
 
 
-def static_splits(replay_ops: DataFrame, classes: DataFrame, train: float = 0.7, val: float = 0.15,
-                  min_revisions: int = 10, uo: str = terms.DEFAULT_UO, strict: bool = False) -> DataFrame:
-    """train = G1, validation = G2 - G1, test = G3 - G2 (``strict`` also subtracts G1), plus markers.
+def cut_graphs(replay_ops: DataFrame, train: float = 0.7, val: float = 0.15,
+               min_revisions: int = 10) -> tuple[DataFrame, DataFrame]:
+    """The triples of the graphs at the end of the train period (G1), the validation period (G2) and the history (G3).
 
-    One replay emits the triples of the three cut states; a single aggregate
-    per triple records in which states it occurs, so the set differences
-    need no extra joins and the replay runs once.
+    Returns each triple once, with ``_g1``, ``_g2`` and ``_g3`` telling where it
+    occurs, and the entities.  One replay emits all three states.
     """
     numbered = number_revisions(replay_ops, min_revisions)
     a, b, n = cut_points(F.col("n"), train), cut_points(F.col("n"), train + val), F.col("n").cast("int")
@@ -85,6 +84,13 @@ def static_splits(replay_ops: DataFrame, classes: DataFrame, train: float = 0.7,
         F.max(F.col("cut") == F.col("_a")).alias("_g1"),
         F.max(F.col("cut") == F.col("_b")).alias("_g2"),
         F.max(F.col("cut") == F.col("_n")).alias("_g3"))
+    return presence, cuts.select("entity_id")
+
+
+def static_splits(replay_ops: DataFrame, classes: DataFrame, train: float = 0.7, val: float = 0.15,
+                  min_revisions: int = 10, uo: str = terms.DEFAULT_UO, strict: bool = False) -> DataFrame:
+    """train = G1, validation = G2 - G1, test = G3 - G2 (``strict`` also subtracts G1), plus markers."""
+    presence, entities = cut_graphs(replay_ops, train, val, min_revisions)
     test_cond = F.col("_g3") & ~F.col("_g2")
     if strict:
         test_cond = test_cond & ~F.col("_g1")
@@ -94,7 +100,7 @@ def static_splits(replay_ops: DataFrame, classes: DataFrame, train: float = 0.7,
                      F.when(F.col("_g2") & ~F.col("_g1"), F.array(F.lit("validation"))).otherwise(F.array()),
                      F.when(test_cond, F.array(F.lit("test"))).otherwise(F.array()))
     graphs = presence.select(*G.TRIPLE_COLUMNS, F.explode(split).alias("split"))
-    markers = type_markers(cuts.select("entity_id"), classes, uo)
+    markers = type_markers(entities, classes, uo)
     marked = markers.withColumn("split", F.explode(F.array(*[F.lit(x) for x in SPLITS])))
     return graphs.unionByName(marked).distinct()
 

@@ -130,11 +130,14 @@ def entity_stats(spark: SparkSession, folder: str) -> DataFrame:
     return _entity_stats(spark, folder).select(*ENTITY_STATS_COLUMNS)
 
 
+CLASS_PROPERTY_COLUMNS = ["class_id", "prop", "revisions", "ops", "additions", "removals",
+                          "replacements", "rank_changes", "edit_wars"]
+
+
 def class_property_stats(spark: SparkSession, folder: str) -> DataFrame:
     stats = C.class_property_stats(C.entity_property_stats(_ops(spark, folder)),
                                    T.class_membership(spark, folder))
-    return stats.select("class_id", "prop", "revisions", "ops", "additions", "removals",
-                        "replacements", "rank_changes", "edit_wars")
+    return stats.select(*CLASS_PROPERTY_COLUMNS)
 
 
 def entity_conflict(spark: SparkSession, folder: str) -> DataFrame:

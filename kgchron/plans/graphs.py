@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kgchron.functions import terms
 from kgchron.operators import analytics as A
+from kgchron.operators import corrections as TC
 from kgchron.operators import evaluation as E
 from kgchron.operators import graph as G
 from kgchron.operators import history as H
@@ -14,6 +15,7 @@ from kgchron.operators import linkpred as L
 from kgchron.operators import negatives as N
 from kgchron.operators import replay as R
 from kgchron.operators import splits as SP
+from kgchron.operators import survival as SV
 from kgchron.operators import validity as V
 from kgchron.session import cut_lineage
 from kgchron.sources import rdf
@@ -40,6 +42,17 @@ def triple_validity(spark: SparkSession, folder: str) -> DataFrame:
     return V.triple_validity(T.dump_revisions(spark, folder))
 
 
+def statement_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Per property, how long statements last, up to the latest revision of the history."""
+    dump = T.dump_revisions(spark, folder)
+    return SV.statement_survival(V.triple_validity(dump), dump.agg(F.max(H.parse_ts("rev_ts"))).first()[0])
+
+
+def type_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes that editors replace by others as the type of entities."""
+    return TC.type_corrections(_changes(spark, folder), T.dump_revisions(spark, folder), T.term_labels(spark, folder))
+
+
 def link_triples(spark: SparkSession, folder: str) -> DataFrame:
     return G.link_triples(entity_triples_df(spark, folder))
 
