@@ -72,11 +72,11 @@ def set_key(grams: np.ndarray) -> int:
 
 
 def prefix(grams: np.ndarray, percent: int) -> np.ndarray:
-    """The prefix tokens of a set, for its own size class and that of larger partners."""
+    """The prefix tokens of a set, for every size class from its own to that of its largest partner."""
     size = len(grams)
     own, partner = np.searchsorted(CLASS_LIMITS, [size, size * 100 // percent])
     tokens = []
-    for number in {int(own), int(partner)} if size else ():
+    for number in range(int(own), int(partner) + 1) if size else ():
         # |A ^ B| <= (1 - t) / (1 + t) * (|A| + |B|)
         differ = int((100 - percent) * 2 * CLASS_LIMITS[number] // (100 + percent))
         parts = differ + 2 + differ // 8
