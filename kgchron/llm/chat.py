@@ -9,8 +9,8 @@ with the smallest id stays.  The rest is rendered in ChatML.
 The running hash is a sum over the turns of hashes of (position, role, text).
 Prefix hashes and last hashes are reduced to one row each before they meet, so a
 first turn or a whole conversation that a third of the log shares costs one
-row.  A conversation with more than ``turns_per_row`` turns is rendered in
-several rows, numbered by ``part``; no row gathers more turns than that.
+row.  Each conversation is rendered in one row, whatever its length; where some
+are too long for a row, ``turns_per_row`` spreads them over several.
 
 Defined results: turns are ordered by ``turn``, nulls first, then role and
 text; repeated turn rows count once; a null role becomes ``user`` and a null
@@ -23,7 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-TURNS_PER_ROW = 512
+#: Turn numbers that are ordered together.
+BLOCK_TURNS = 512
 
 
 def numbered_turns(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
@@ -38,7 +39,7 @@ def numbered_turns(turns: DataFrame, conv_col: str = "conv_id", turn_col: str =
         F.col(conv_col).alias("conv_id"), F.col(turn_col).alias("turn"),
         F.coalesce(F.col(role_col), F.lit("user")).alias("role"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     ).where("conv_id is not null").distinct()
-    rows = rows.withColumn("block", F.coalesce(F.floor(F.col("turn") / TURNS_PER_ROW), F.lit(-(1 << 60))))
+    rows = rows.withColumn("block", F.coalesce(F.floor(F.col("turn") / BLOCK_TURNS), F.lit(-(1 << 60))))
     blocks = rows.groupBy("conv_id", "block").count()
     before = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("conv_id", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
@@ -71,12 +72,16 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
             .join(inner, ["n_turns", "prefix"], "left_anti").select("conv_id", "n_turns"))
 
 
-def format_chats(conversations: DataFrame, **columns: str) -> DataFrame:
-    """``conv_id, part, n_turns, text``: maximal conversations in ChatML."""
+def format_chats(conversations: DataFrame, turns_per_row: int | None = None, **columns: str) -> DataFrame:
+    """``conv_id, part, n_turns, text``: maximal conversations in ChatML.
+
+    ``part`` numbers a conversation's rows of at most ``turns_per_row`` turns; it
+    is 0 without that limit.
+    """
     turns = numbered_turns(conversations, **columns)
     line = F.concat(F.lit("<|im_start|>"), F.col("role"), F.lit("\n"), F.col("text"), F.lit("<|im_end|>\n"))
     kept = turns.select("conv_id", "position", line.alias("line")).join(maximal_conversations(turns), "conv_id")
-    part = F.floor((F.col("position") - 1) / TURNS_PER_ROW).cast("int").alias("part")
+    part = (F.floor((F.col("position") - 1) / turns_per_row) if turns_per_row else F.lit(0)).cast("int").alias("part")
     return (kept.groupBy("conv_id", part)
             .agg(F.max("n_turns").cast("long").alias("n_turns"),
                  F.array_sort(F.collect_list(F.struct("position", "line"))).alias("lines"))
