@@ -76,18 +76,16 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_classifier(features: list[np.ndarray], toxic: np.ndarray, prior: float, steps: int = 300, rate: float = 0.05,
-                   sparsity: float = 3e-4, least: int = 2,
-                   lift: float = 1.0) -> Model:
+                   sparsity: float = 3e-4, least: int = 2) -> Model:
     """Minimise the non-negative risk by Adam with soft thresholding.
 
-    Only features that at least ``least`` toxic examples hold, and ``lift``
-    times as often as unlabelled ones do, can get a weight.
+    Features that fewer than ``least`` toxic examples hold get no weight; those
+    typical of clean texts can count in a document's favour.
     """
-    seen = {True: np.zeros(1 << FEATURE_BITS, np.int32), False: np.zeros(1 << FEATURE_BITS, np.int32)}
-    for own, mark in zip(features, toxic, strict=True):
-        seen[bool(mark)][own] += 1
-    share = seen[True] / max(1, toxic.sum()), seen[False] / max(1, (~toxic).sum())
-    telling = (seen[True] >= least) & (share[0] >= lift * share[1])
+    seen = np.zeros(1 << FEATURE_BITS, np.int32)
+    for number in np.flatnonzero(toxic):
+        seen[features[number]] += 1
+    telling = seen >= least
     used = np.flatnonzero(telling)
     column = np.cumsum(telling, dtype=np.int32) - 1
     features = [column[own[telling[own]]] for own in features]
@@ -117,7 +115,7 @@ def fit_classifier(features: list[np.ndarray], toxic: np.ndarray, prior: float,
 
 
 def train(documents: DataFrame, labels: DataFrame, max_models: int = 4, toxic_per_model: int = 2_000,
-          unlabelled_per_model: int = 6_000) -> Model | None:
+          unlabelled_per_model: int = 8_000) -> Model | None:
     """Train on ``documents (doc_id, text)`` and ``labels (doc_id, toxic)``; None without toxic examples.
 
     One classifier is trained for every ``toxic_per_model`` toxic examples, up

@@ -182,6 +182,21 @@ def test_added_tokens_and_long_blanks_have_the_tokenizer_s_ids(spark):
         assert np.concatenate(list(pieces["tokens"])).tolist() == tokenizer.encode(texts[i], add_special_tokens=False).ids + [0]
 
 
+def test_sets_of_distant_sizes_link_at_low_similarity(spark):
+    # 11 of 15 words are shared; the size class between theirs holds neither set.
+    words = [f"w{i}" for i in range(15)]
+    found = near_duplicates.duplicate_components(documents(spark, [" ".join(words), " ".join(words[:11]), "w1 other"]), 1, 50)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {0: 0, 1: 0, 2: 2}
+
+
+def test_familiar_words_speak_for_a_text():
+    # Half of the toxic examples hold word 7, and nearly all others do.
+    features = [np.array([1, 7] if i % 2 else [1]) for i in range(40)] + [np.array([7, 9]) for _ in range(360)]
+    model = toxicity.fit_classifier(features, np.arange(400) < 40, 0.1)
+    weights = dict(zip(model.features.tolist(), model.weights, strict=True))
+    assert weights[1] > 0 > weights[7]
+
+
 def test_only_the_longest_snapshots_are_rendered(spark):
     # Made-up chats: 2 prefixes 1, 3 equals 1, 4 differs in its last turn.
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello"), (1, 2, "user", "bye"), (2, 0, "user", "hi"),
@@ -193,7 +208,9 @@ def test_only_the_longest_snapshots_are_rendered(spark):
     assert {k: v[0] for k, v in found.items()} == {1: 3, 4: 2, 5: 1}
     assert found[4][1] == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nno<|im_end|>\n"
     long = spark.range(1200).selectExpr("7L conv_id", "id turn", "'user' role", "cast(id as string) text")
-    parts = chat.format_chats(long).orderBy("part").collect()
+    whole = chat.format_chats(long).collect()
+    parts = chat.format_chats(long, turns_per_row=512).orderBy("part").collect()
+    assert len(whole) == 1 and whole[0]["text"] == "".join(p["text"] for p in parts)
     assert len(parts) == 3 and re.findall(r"\d+", "".join(p.text for p in parts)) == [str(i) for i in range(1200)]
 
 
