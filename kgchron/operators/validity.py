@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kgchron.functions import jsondoc, terms
-from kgchron.operators.history import annotated_snapshots, document_pairs
+from kgchron.operators.history import annotated_snapshots, document_pairs, slices
 from kgchron.operators.ordering import positions
 from kgchron.session import cut_lineage
 
@@ -27,7 +27,7 @@ def _named_triples(text: str | None, entity_id: str) -> set:
 
 
 def _turns(batches):
-    for batch in batches:
+    for batch in slices(batches):
         rows = []
         for pair in batch.to_pylist():
             before = _named_triples(pair["prev_text"], pair["entity_id"])
