@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kgchron.operators.history import JSON_FORMAT, canonical_json
+from kgchron.operators.history import JSON_FORMAT, document_digest
 from kgchron.operators.ordering import positions
 from kgchron.session import cut_lineage
 
@@ -23,7 +23,7 @@ def document_digests(dump: DataFrame) -> DataFrame:
     return dump.select(
         F.col("title").alias("entity_id"), F.col("rev_id").cast("long").alias("rev_id"),
         F.coalesce("username", F.lit("")).alias("username"),
-        F.sha2(canonical_json(text), 256).alias("digest")).filter(F.col("digest").isNotNull()).distinct()
+        document_digest(text).alias("digest")).filter(F.col("digest").isNotNull()).distinct()
 
 
 def _earlier(revisions: DataFrame, keys: list, out: str) -> DataFrame:
