@@ -186,9 +186,11 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.lexsort([groups, tokens])
         tokens, groups = tokens[order], groups[order]
         new = np.append(True, tokens[1:] != tokens[:-1])[:len(tokens)]
-        first = groups[np.flatnonzero(new)]
+        first = groups[new]
         yield pa.RecordBatch.from_arrays([pa.array(tokens[new]), pa.array(first), pa.array(first)], names)
-        pairs = np.unique(np.column_stack([np.repeat(first, np.diff(np.append(np.flatnonzero(new), len(new)))), groups]), axis=0)
+        # Most tokens stand alone; only the others have a group to be chained to the first one.
+        again = np.flatnonzero(~new)
+        pairs = np.unique(np.column_stack([first[(np.cumsum(new) - 1)[again]], groups[again]]), axis=0)
         pairs = pairs[pairs[:, 0] != pairs[:, 1]]
         yield pa.RecordBatch.from_arrays([pa.nulls(len(pairs), pa.int64()), pa.array(pairs[:, 0].copy()),
                                           pa.array(pairs[:, 1].copy())], names)
