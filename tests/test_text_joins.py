@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from kgchron.operators import history as H
+from kgchron.operators.ordering import positions
 
 
 def _dump(spark):
@@ -27,6 +28,15 @@ def test_documents_are_never_broadcast(spark):
         (1, "add", "1"), (2, "replace", "2"), (3, "replace", "3")]
 
 
+def test_rows_are_never_broadcast_to_find_their_positions(spark):
+    rows = spark.sql("select * from values ('a', 1L), ('a', 70000L), ('b', 5L) t(k, n)")
+    out = positions(rows, "k", "n")
+    for df in (out, out.select("k", "n_in_key")):
+        assert "SortMergeJoin" in _plan(df) and "Broadcast" not in _plan(df)
+    assert sorted(tuple(r) for r in out.select("k", "n", "seq", "n_in_key").collect()) == [
+        ("a", 1, 1, 2), ("a", 70_000, 2, 2), ("b", 5, 1, 1)]
+
+
 def test_long_batches_are_worked_on_in_slices(spark):
     texts = ['{"b":1,  "a":[]}', "no json", None] * (H.SLICE_ROWS + 1)
     rows = spark.createDataFrame(enumerate(texts), "n int, text string").coalesce(1)
