@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from kgchron.operators import history as H
 from kgchron.operators.ordering import positions
+from kgchron.sources.bundles import bundle_lines
 
 
 def _dump(spark):
@@ -28,6 +29,17 @@ def test_documents_are_never_broadcast(spark):
         (1, "add", "1"), (2, "replace", "2"), (3, "replace", "3")]
 
 
+def test_bundles_never_broadcast_documents_or_operations(spark):
+    snaps = H.annotated_snapshots(_dump(spark))
+    # Tables in SQL, since Spark knows that these are small.
+    entities = spark.sql("""select * from values (1L, 'Q1', '{"n":3}'), (2L, 'Q2', '{}') t(page_id, entity_id, entity_json)""")
+    ops = spark.sql("select id rev_id, 0 op_idx, 'replace' op, '/n' path, string(id) value from range(1, 4)")
+    lines = bundle_lines(entities, snaps, ops)
+    assert "SortMergeJoin [entity_id" in _plan(lines) and "Broadcast" not in _plan(lines)
+    (line,) = [r["value"] for r in lines.collect()]
+    assert line.startswith('{"id":1,"entity_id":"Q1","entity_json":{"n":3},"revisions":[{"id":1,') and line.count('"op":"replace"') == 3
+
+
 def test_rows_are_never_broadcast_to_find_their_positions(spark):
     rows = spark.sql("select * from values ('a', 1L), ('a', 70000L), ('b', 5L) t(k, n)")
     out = positions(rows, "k", "n")
