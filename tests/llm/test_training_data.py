@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kgchron.llm import (chat, decontaminate, licenses, near_duplicates, neighbours, packing, phrases, sharding, substrings,
                          toxicity)
-from kgchron.llm.components import components
+from kgchron.llm.components import TASK_EDGES, components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string"
 
@@ -55,7 +55,8 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_components_match_union_find(spark):
+@pytest.mark.parametrize("task_edges", [TASK_EDGES, 10])
+def test_components_match_union_find(spark, task_edges):
     rng = np.random.default_rng(3)
     edges = [(int(a), int(b)) for a, b in rng.integers(0, 200, (150, 2))]
     group = {n: {n} for e in edges for n in e}
@@ -64,11 +65,25 @@ def test_components_match_union_find(spark):
             group[a] |= group[b]
             for n in group[b]:
                 group[n] = group[a]
-    found = components(spark.createDataFrame(edges, "a long, b long")).collect()
+    found = components(spark.createDataFrame(edges, "a long, b long"), task_edges).collect()
     looped = {n for e in edges for n in e} - {n for a, b in edges if a != b for n in (a, b)}
     assert {r.node: r.component for r in found} == {n: min(g) for n, g in group.items() if n not in looped}
 
 
+def test_components_of_a_small_graph_take_few_tasks(spark):
+    # A chain, which rounds over all partitions shorten slowly.
+    chain = spark.range(1000).selectExpr("id a", "id + 1 b").repartition(8)
+    spark.sparkContext.setJobGroup("chain", "components of a chain")
+    try:
+        found = components(chain).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("chain") for s in tracker.getJobInfo(job).stageIds}
+    assert {r.node: r.component for r in found} == dict.fromkeys(range(1001), 0)
+    assert 0 < sum(tracker.getStageInfo(s).numTasks for s in stages) <= 80
+
+
 def test_shards_are_even_and_slots_gapless(docs, texts, empty):
     placed = sharding.assign_shards(docs, 6, ("source", "lang", "n_chars")).toPandas()
     assert sorted(placed["doc_id"]) == list(range(len(texts)))
